@@ -351,15 +351,16 @@ def export_snapshots_ndjson(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _seeded_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
+    """A warehouse whose raw table starts as the landed snapshot table."""
     wh = new_warehouse(spark, purpose)
     refresh.append_snapshots(wh, _raw(spark, folder))
     return wh
 
 
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Saves the raw table, rebuilds every model object and reports row counts."""
-    wh = _seeded_warehouse(spark, folder, "refresh")
-    return refresh.counts_frame(wh, refresh.refresh_model(wh))
+    """Rebuilds every model object from the raw table and reports row counts."""
+    wh = new_warehouse(spark, "refresh")
+    return refresh.counts_frame(wh, refresh.refresh_model(wh, _raw(spark, folder)))
 
 
 def ingest_then_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,9 +372,10 @@ def ingest_then_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_summary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes the model, then publishes the summary of every past date."""
-    wh = _seeded_warehouse(spark, folder, "backfill")
-    refresh.refresh_model(wh)
-    refresh.backfill_daily_summary(wh)
+    wh = new_warehouse(spark, "backfill")
+    raw = _raw(spark, folder)
+    refresh.refresh_model(wh, raw)
+    refresh.backfill_daily_summary(wh, raw)
     return wh.read("daily_summary_backfill").select(
         "as_of_date", "coin_id", "coin_name", "symbol", "price_usd", "market_cap",
         "market_cap_rank", "price_change_24h", "rank_changed_on", "previous_rank",

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.topk import top_k_per_group
@@ -143,7 +144,7 @@ def generate_commentary(
             answers = [generator(SYSTEM_MESSAGE, p, max_tokens) for p in pdf["prompt"]]
             yield pdf.assign(commentary=answers)
 
-    schema = prompts.schema.add("commentary", "string")
+    schema = T.StructType(list(prompts.schema.fields) + [T.StructField("commentary", T.StringType())])
     return prompts.mapInPandas(call, schema)
 
 

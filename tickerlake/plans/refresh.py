@@ -44,17 +44,28 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> int:
     return append_snapshots(warehouse, ingest_market_responses(responses))
 
 
-def refresh_model(warehouse: Warehouse) -> dict[str, int]:
+def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
+    """Replaces the fact, one folder per date.
+
+    Rows are clustered by date first so each date is written as one file; a
+    date holds one row per coin, so it is bounded by the number of coins.
+    """
+    return warehouse.replace(fct.repartition("full_date"), "fct_prices", partition_by=["full_date"])
+
+
+def refresh_model(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[str, int]:
     """Rebuilds the star schema and rank history from the raw table; republishes the view.
 
-    Returns the row count of every model object. The history is built from
-    the fact as saved in this run, and the view reads the saved tables.
+    ``raw`` defaults to the warehouse's raw table. Returns the row count of
+    every model object. The history is built from the fact as saved in this
+    run, and the view reads the saved tables.
     """
-    raw = raw_table(warehouse)
+    if raw is None:
+        raw = raw_table(warehouse)
     counts = {
         "dim_coin": warehouse.replace(model.dim_coin(raw), "dim_coin"),
         "dim_date": warehouse.replace(model.dim_date(raw), "dim_date"),
-        "fct_prices": warehouse.replace(model.fct_prices(raw), "fct_prices", partition_by=["full_date"]),
+        "fct_prices": save_fact(warehouse, model.fct_prices(raw)),
     }
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
     counts["dim_coin_history"] = warehouse.replace(model.dim_coin_history(fct), "dim_coin_history")
@@ -128,14 +139,17 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
     return warehouse.replace(rebuilt.checkpoint(eager=True), "dim_coin_history")
 
 
-def backfill_daily_summary(warehouse: Warehouse, target: str = "daily_summary_backfill") -> int:
+def backfill_daily_summary(
+    warehouse: Warehouse, raw: DataFrame | None = None, target: str = "daily_summary_backfill"
+) -> int:
     """Publishes the documented summary for every date of the saved fact.
 
     Each date is its own partition of ``target``. A rerun resumes after the
     last completed date: only later dates are computed and written.
     """
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
-    raw = raw_table(warehouse)
+    if raw is None:
+        raw = raw_table(warehouse)
     since = None
     if warehouse.exists(target):
         since = warehouse.read(target).agg(F.max("as_of_date")).first()[0]

@@ -44,7 +44,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -69,7 +69,7 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
     def partition_columns(self, table: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(table, self.namespace)
+        cols = self.spark.catalog.listColumns(f"{self.namespace}.{table}")
         return [c.name for c in cols if c.isPartition]
 
     def _write(
