@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.plans import analytics, commentary, dashboard, ingest, model, quality, refresh
 from tickerlake.schemas import RAW_COLUMNS
-from tickerlake.session import new_work_dir
+from tickerlake.session import ensure_checkpoint_dir, new_work_dir
 from tickerlake.sources import files
 from tickerlake.sources.tables import Warehouse
 from tickerlake.streaming import jobs as streaming
@@ -41,6 +41,15 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_price_snapshots(spark, folder)
 
 
+def _rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rollup, checkpointed, for jobs that use several model objects.
+
+    The raw table is then scanned once per job instead of once per object.
+    """
+    ensure_checkpoint_dir(spark)
+    return model.daily_rollup(_raw(spark, folder)).checkpoint(eager=True)
+
+
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     """A warehouse in a fresh folder under the shared checkpoint folder."""
     root = new_work_dir(spark, purpose)
@@ -80,15 +89,15 @@ def dim_coin_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    fct = model.fct_prices(raw)
-    return model.daily_summary(fct, model.dim_coin(raw), model.dim_coin_history(fct))
+    rollup = _rollup(spark, folder)
+    fct = model.rollup_fct_prices(rollup)
+    return model.daily_summary(fct, model.rollup_dim_coin(rollup), model.dim_coin_history(fct))
 
 
 def daily_summary_rank_moves(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    fct = model.fct_prices(raw)
-    return model.daily_summary_rank_moves(fct, model.dim_coin_latest(raw), model.dim_coin_history(fct))
+    rollup = _rollup(spark, folder)
+    fct = model.rollup_fct_prices(rollup)
+    return model.daily_summary_rank_moves(fct, model.rollup_dim_coin_latest(rollup), model.dim_coin_history(fct))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +131,7 @@ def rank_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coin_rank_summary(spark: SparkSession, folder: str) -> DataFrame:
-    fct = model.fct_prices(_raw(spark, folder))
+    fct = model.rollup_fct_prices(_rollup(spark, folder))
     return analytics.coin_rank_summary(fct, model.dim_coin_history(fct))
 
 
@@ -135,7 +144,7 @@ def rank_moves_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def disappeared_coins(spark: SparkSession, folder: str) -> DataFrame:
-    fct = model.fct_prices(_raw(spark, folder))
+    fct = model.rollup_fct_prices(_rollup(spark, folder))
     return analytics.disappeared_coins(fct, model.dim_coin_history(fct))
 
 

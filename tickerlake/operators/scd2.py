@@ -38,17 +38,20 @@ def change_starts(
     are always compared NULL-safely as a tuple.
     """
     w = Window.partitionBy(*keys).orderBy(order_col)
-    first = F.lag(F.col(order_col)).over(w).isNull()
+    prev = {c: f"__prev_{c}" for c in tracked}
+    lagged = df.withColumn("__prev_order", F.lag(F.col(order_col)).over(w))
+    for c, p in prev.items():
+        lagged = lagged.withColumn(p, F.lag(F.col(c)).over(w))
     if len(tracked) == 1 and not null_safe:
         c = tracked[0]
-        cond = _source_rule(F.lag(c).over(w), F.col(c))
+        cond = _source_rule(F.col(prev[c]), F.col(c))
     else:
         same = F.lit(True)
-        for c in tracked:
-            same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-        cond = first | ~same
-    flag = "__starts_version"
-    return df.withColumn(flag, cond).where(F.col(flag)).drop(flag)
+        for c, p in prev.items():
+            same = same & F.col(p).eqNullSafe(F.col(c))
+        cond = F.col("__prev_order").isNull() | ~same
+    helpers = ["__prev_order", *prev.values()]
+    return lagged.where(cond).drop(*helpers)
 
 
 def validity_intervals(

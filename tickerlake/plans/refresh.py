@@ -17,6 +17,7 @@ from tickerlake.plans import model
 from tickerlake.plans.analytics import daily_summary_history
 from tickerlake.plans.ingest import classify_responses, ingest_market_responses
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
+from tickerlake.session import ensure_checkpoint_dir
 from tickerlake.sources.tables import Warehouse
 
 RAW_TABLE = "raw_snapshots"
@@ -49,8 +50,11 @@ def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
 
     Rows are clustered by date first so each date is written as one file; a
     date holds one row per coin, so it is bounded by the number of coins.
+    The partition count is explicit so the dates are written by parallel
+    tasks rather than coalesced into one.
     """
-    return warehouse.replace(fct.repartition("full_date"), "fct_prices", partition_by=["full_date"])
+    parts = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    return warehouse.replace(fct.repartition(parts, "full_date"), "fct_prices", partition_by=["full_date"])
 
 
 def refresh_model(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[str, int]:
@@ -62,10 +66,13 @@ def refresh_model(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[st
     """
     if raw is None:
         raw = raw_table(warehouse)
+    # One scan of the raw table; the rollup is checkpointed and feeds all objects.
+    ensure_checkpoint_dir(warehouse.spark)
+    rollup = model.daily_rollup(raw).checkpoint(eager=True)
     counts = {
-        "dim_coin": warehouse.replace(model.dim_coin(raw), "dim_coin"),
-        "dim_date": warehouse.replace(model.dim_date(raw), "dim_date"),
-        "fct_prices": save_fact(warehouse, model.fct_prices(raw)),
+        "dim_coin": warehouse.replace(model.rollup_dim_coin(rollup), "dim_coin"),
+        "dim_date": warehouse.replace(model.rollup_dim_date(rollup), "dim_date"),
+        "fct_prices": save_fact(warehouse, model.rollup_fct_prices(rollup)),
     }
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
     counts["dim_coin_history"] = warehouse.replace(model.dim_coin_history(fct), "dim_coin_history")
