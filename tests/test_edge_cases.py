@@ -160,3 +160,42 @@ def test_prompt_lists_coins_in_rank_order(spark):
     prompt = commentary.commentary_prompts(model.latest_per_day(raw_frame(spark, rows))).first()["prompt"]
     lines = prompt.splitlines()
     assert [line.split(" | ")[0] for line in lines[-3:]] == ["Name a", "Name c", "Name n"]
+
+
+def test_landed_files_read_as_responses_and_loads(spark, scratch_dir):
+    import os
+
+    from tickerlake.sources import files as landed
+
+    resp_dir = os.path.join(scratch_dir, "responses")
+    os.makedirs(resp_dir)
+    with open(os.path.join(resp_dir, "r1.json"), "w") as f:
+        f.write(json.dumps([{"id": "x", "current_price": 2.0}, {"id": "y"}]))
+    with open(os.path.join(resp_dir, "r2.json"), "w") as f:
+        f.write("<html>made-up error page</html>")
+    responses_df = landed.read_response_files(spark, resp_dir)
+    assert ingest.ingest_market_responses(responses_df).count() == 2
+    assert [r["reason"] for r in ingest.rejected_responses(responses_df).collect()] == ["not_json"]
+
+    load_dir = os.path.join(scratch_dir, "loads")
+    os.makedirs(load_dir)
+    good = json.dumps({"coin_id": "x", "fetched_at": "2024-03-05T10:22:33Z"})
+    with open(os.path.join(load_dir, "a.ndjson"), "w") as f:
+        f.write(good + "\n\n" + good + "\n")
+    with open(os.path.join(load_dir, "b.ndjson"), "w") as f:
+        f.write(good + "\n" + '{"coin_id": 5}' + "\n")
+    lines = landed.read_load_files(spark, load_dir)
+    assert ingest.load_snapshot_lines(lines).count() == 2
+    bad = ingest.rejected_loads(lines).collect()
+    assert [(r["bad_lines"], r["first_bad_line"], r["line_count"]) for r in bad] == [(1, 2, 2)]
+
+
+def test_stamp_batch_and_latest_slice(spark):
+    raw = raw_frame(spark, [row("a", "2024-01-01T10:00:00Z", rank=1), row("b", "2024-01-02T10:00:00Z", rank=2)])
+    stamped = ingest.stamp_batch(raw, ts("2024-02-01T00:00:00Z"))
+    assert stamped.select("fetched_at").distinct().count() == 1
+    fct = model.fct_prices(raw)
+    assert [r["coin_id"] for r in model.latest_slice(fct, "full_date").collect()] == ["b"]
+    assert model.current_versions(model.dim_coin_history(fct)).count() == 2
+    ordered = [r["fetched_at"] for r in dashboard.scan_history(raw, ordered=True).collect()]
+    assert ordered == sorted(ordered)

@@ -27,9 +27,15 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
-def scan_history(raw: DataFrame) -> DataFrame:
-    """Every raw snapshot with its UTC ``snapshot_date``."""
-    return with_snapshot_date(raw)
+def scan_history(raw: DataFrame, ordered: bool = False) -> DataFrame:
+    """Every raw snapshot with its UTC ``snapshot_date``.
+
+    ``ordered=True`` sorts by ``fetched_at``, as the dashboard reads it. That
+    is a global range-partitioned sort, so request it only where the order is
+    consumed.
+    """
+    history = with_snapshot_date(raw)
+    return history.orderBy("fetched_at") if ordered else history
 
 
 def latest_date(raw: DataFrame) -> DataFrame:

@@ -34,3 +34,46 @@ def read_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Configured coin lists."""
     return _read(spark, folder, "watchlist", schemas.WATCHLIST_SCHEMA)
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response files under ``path``, one row per file, as a responses table.
+
+    Each file holds one response body. The file's path identifies the
+    response, and its modification time stands for both the request and the
+    landing time. Files that landed are taken as successful (status 200), so
+    validation rests on the body. A file holds one response of bounded size,
+    so reading it whole is safe.
+    """
+    from pyspark.sql import functions as F
+
+    files_df = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    return files_df.select(
+        F.xxhash64("file_path").alias("response_id"),
+        F.lit(None).cast("string").alias("collector"),
+        F.col("modified_at").alias("requested_at"),
+        F.col("modified_at").alias("landed_at"),
+        F.lit(200).alias("http_status"),
+        "body",
+    )
+
+
+def read_load_files(spark: SparkSession, path: str) -> DataFrame:
+    """Newline-delimited JSON load files under ``path`` as a lines table.
+
+    One row per line: ``load_id`` (a hash of the file path), 1-based
+    ``line_no`` and ``line``. A load file holds one fetch, so it is split
+    into lines in one task.
+    """
+    from pyspark.sql import functions as F
+
+    whole = spark.read.text(path, wholetext=True).select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("load_id"),
+        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("lines"),
+    )
+    exploded = whole.select("load_id", F.posexplode("lines").alias("pos", "line"))
+    return exploded.select("load_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
