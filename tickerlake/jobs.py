@@ -152,6 +152,10 @@ def coin_observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.coin_observation_gaps(model.fct_prices(_raw(spark, folder)))
 
 
+def coin_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.coin_daily_returns(model.fct_prices(_raw(spark, folder)))
+
+
 def market_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.market_breadth_by_date(model.fct_prices(_raw(spark, folder)))
 

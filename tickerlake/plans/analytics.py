@@ -113,6 +113,36 @@ def coin_observation_gaps(fct: DataFrame) -> DataFrame:
     )
 
 
+def coin_daily_returns(fct: DataFrame) -> DataFrame:
+    """Close-to-close price return of each coin between consecutive fact dates.
+
+    One row per fact row with non-NULL coin_id that has an earlier fact row:
+    the previous date and close, the days between them (gaps are bridged, not
+    filled) and ``return_pct`` = (close / previous close - 1) * 100, NULL when
+    either close is NULL or NaN or the previous close is 0. Per-coin windows
+    are bounded by the number of dates.
+    """
+    w = Window.partitionBy("coin_id").orderBy("full_date")
+    close = nan_to_null("price_usd")
+    steps = fct.where(F.col("coin_id").isNotNull()).select(
+        "coin_id",
+        "full_date",
+        close.alias("close"),
+        F.lag("full_date").over(w).alias("previous_date"),
+        F.lag(close).over(w).alias("previous_close"),
+    )
+    ret = F.when(F.col("previous_close") != 0, (F.col("close") / F.col("previous_close") - 1) * 100)
+    return steps.where(F.col("previous_date").isNotNull()).select(
+        "coin_id",
+        "full_date",
+        "previous_date",
+        F.datediff("full_date", "previous_date").alias("days_between"),
+        "close",
+        "previous_close",
+        ret.alias("return_pct"),
+    )
+
+
 def market_breadth_by_date(fct: DataFrame) -> DataFrame:
     """Per date: coins advancing, declining, unchanged or unknown over 24 hours."""
     listed = F.col("coin_id").isNotNull()
