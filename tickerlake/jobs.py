@@ -284,8 +284,7 @@ def fetch_time_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def intraday_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    return quality.intraday_rank_changes(raw, model.latest_per_day(raw))
+    return quality.intraday_rank_changes(_raw(spark, folder))
 
 
 def ingest_batch_stats(spark: SparkSession, folder: str) -> DataFrame:

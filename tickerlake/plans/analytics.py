@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.scd2 import scd2
-from tickerlake.operators.topk import top_k_per_group
 from tickerlake.plans.dashboard import total_market_cap_daily
 from tickerlake.plans.model import latest_full_date, rank_movements
 
@@ -157,18 +156,34 @@ def market_breadth_by_date(fct: DataFrame) -> DataFrame:
 
 
 def top_movers_by_date(fct: DataFrame, k: int = 5) -> DataFrame:
-    """Per date, the k largest 24-hour gains and the k largest losses."""
+    """Per date, the k largest 24-hour gains and the k largest losses.
+
+    Both sides are numbered in one pass over the fact, partitioned by date;
+    a date holds one row per coin. Ties are broken by coin_id.
+    """
     eligible = fct.where(
         F.col("coin_id").isNotNull() & nan_to_null("price_change_24h").isNotNull()
     ).select("full_date", "coin_id", "price_change_24h")
-    gainers = top_k_per_group(
-        eligible, ["full_date"], [F.col("price_change_24h").desc(), F.col("coin_id").asc()], k
-    ).withColumn("side", F.lit("gainer"))
-    losers = top_k_per_group(
-        eligible, ["full_date"], [F.col("price_change_24h").asc(), F.col("coin_id").asc()], k
-    ).withColumn("side", F.lit("loser"))
-    cols = ["full_date", "side", F.col("position").cast("int").alias("position"), "coin_id", "price_change_24h"]
-    return gainers.select(*cols).unionByName(losers.select(*cols))
+    by_date = Window.partitionBy("full_date")
+    gain_rank = F.row_number().over(by_date.orderBy(F.col("price_change_24h").desc(), "coin_id"))
+    loss_rank = F.row_number().over(by_date.orderBy(F.col("price_change_24h").asc(), "coin_id"))
+    ranked = eligible.select("*", gain_rank.alias("__g"), loss_rank.alias("__l")).where(
+        (F.col("__g") <= k) | (F.col("__l") <= k)
+    )
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("gainer").alias("side"), F.col("__g").alias("position")),
+            F.struct(F.lit("loser").alias("side"), F.col("__l").alias("position")),
+        )
+    )
+    out = ranked.select("full_date", "coin_id", "price_change_24h", sides.alias("__s"))
+    return out.where(F.col("__s.position") <= k).select(
+        "full_date",
+        F.col("__s.side").alias("side"),
+        F.col("__s.position").cast("int").alias("position"),
+        "coin_id",
+        "price_change_24h",
+    )
 
 
 def market_cap_share_by_coin(fct: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import utc_date
-from tickerlake.schemas import DOUBLE_COLUMNS, RAW_COLUMNS
+from tickerlake.schemas import DOUBLE_COLUMNS, RAW_COLUMNS, TIE_BREAK_COLUMNS
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
@@ -86,20 +86,34 @@ def fetch_time_ties(raw: DataFrame) -> DataFrame:
     )
 
 
-def intraday_rank_changes(raw: DataFrame, daily: DataFrame) -> DataFrame:
-    """Coin-days with more than one distinct rank, with the day's closing rank."""
-    per_day = (
+def intraday_rank_changes(raw: DataFrame) -> DataFrame:
+    """Coin-days with more than one distinct rank, with the day's closing rank.
+
+    One scan: rows are first reduced per (coin, date, rank) to that rank's
+    last row, then per (coin, date), where the count of non-NULL ranks, their
+    bounds and the day's last row (the closing rank, as in the daily fact)
+    come out of the same aggregation.
+    """
+    last = F.max(F.struct("fetched_at", *TIE_BREAK_COLUMNS))
+    per_rank = (
         raw.where(F.col("coin_id").isNotNull())
-        .groupBy("coin_id", utc_date("fetched_at").alias("full_date"))
-        .agg(
-            F.countDistinct("market_cap_rank").alias("distinct_ranks"),
-            F.min("market_cap_rank").alias("min_rank"),
-            F.max("market_cap_rank").alias("max_rank"),
-        )
-        .where(F.col("distinct_ranks") > 1)
+        .groupBy("coin_id", utc_date("fetched_at").alias("full_date"), "market_cap_rank")
+        .agg(last.alias("__last"))
+    )
+    per_day = per_rank.groupBy("coin_id", "full_date").agg(
+        F.count("market_cap_rank").alias("distinct_ranks"),
+        F.min("market_cap_rank").alias("min_rank"),
+        F.max("market_cap_rank").alias("max_rank"),
+        F.max("__last").alias("__last"),
+    )
+    return per_day.where(F.col("distinct_ranks") > 1).select(
+        "coin_id",
+        "full_date",
+        "distinct_ranks",
+        "min_rank",
+        "max_rank",
+        F.col("__last.market_cap_rank").alias("closing_rank"),
     )
-    closing = daily.select("coin_id", "full_date", F.col("market_cap_rank").alias("closing_rank"))
-    return per_day.join(closing, ["coin_id", "full_date"], "left")
 
 
 def ingest_batch_stats(raw: DataFrame) -> DataFrame:
