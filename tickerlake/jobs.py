@@ -372,7 +372,7 @@ def _seeded_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehou
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds every model object from the raw table and reports row counts."""
     wh = new_warehouse(spark, "refresh")
-    return refresh.counts_frame(wh, refresh.refresh_model(wh, _raw(spark, folder)))
+    return refresh.counts_frame(wh, refresh.refresh_model(wh, rollup=_rollup(spark, folder)))
 
 
 def ingest_then_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,9 +385,9 @@ def ingest_then_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes the model, then publishes the summary of every past date."""
     wh = new_warehouse(spark, "backfill")
-    raw = _raw(spark, folder)
-    refresh.refresh_model(wh, raw)
-    refresh.backfill_daily_summary(wh, raw)
+    rollup = _rollup(spark, folder)
+    refresh.refresh_model(wh, rollup=rollup)
+    refresh.backfill_daily_summary(wh, daily=model.rollup_latest_per_day(rollup))
     return wh.read("daily_summary_backfill").select(
         "as_of_date", "coin_id", "coin_name", "symbol", "price_usd", "market_cap",
         "market_cap_rank", "price_change_24h", "rank_changed_on", "previous_rank",

@@ -57,18 +57,22 @@ def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
     return warehouse.replace(fct.repartition(parts, "full_date"), "fct_prices", partition_by=["full_date"])
 
 
-def refresh_model(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[str, int]:
+def refresh_model(
+    warehouse: Warehouse, raw: DataFrame | None = None, rollup: DataFrame | None = None
+) -> dict[str, int]:
     """Rebuilds the star schema and rank history from the raw table; republishes the view.
 
-    ``raw`` defaults to the warehouse's raw table. Returns the row count of
-    every model object. The history is built from the fact as saved in this
-    run, and the view reads the saved tables.
+    ``raw`` defaults to the warehouse's raw table; a caller that already holds
+    its checkpointed ``daily_rollup`` may pass that instead. Returns the row
+    count of every model object. The history is built from the fact as saved
+    in this run, and the view reads the saved tables.
     """
-    if raw is None:
-        raw = raw_table(warehouse)
-    # One scan of the raw table; the rollup is checkpointed and feeds all objects.
-    ensure_checkpoint_dir(warehouse.spark)
-    rollup = model.daily_rollup(raw).checkpoint(eager=True)
+    if rollup is None:
+        if raw is None:
+            raw = raw_table(warehouse)
+        # One scan of the raw table; the rollup is checkpointed and feeds all objects.
+        ensure_checkpoint_dir(warehouse.spark)
+        rollup = model.daily_rollup(raw).checkpoint(eager=True)
     counts = {
         "dim_coin": warehouse.replace(model.rollup_dim_coin(rollup), "dim_coin"),
         "dim_date": warehouse.replace(model.rollup_dim_date(rollup), "dim_date"),
@@ -147,20 +151,24 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
 
 
 def backfill_daily_summary(
-    warehouse: Warehouse, raw: DataFrame | None = None, target: str = "daily_summary_backfill"
+    warehouse: Warehouse,
+    raw: DataFrame | None = None,
+    target: str = "daily_summary_backfill",
+    daily: DataFrame | None = None,
 ) -> int:
     """Publishes the documented summary for every date of the saved fact.
 
     Each date is its own partition of ``target``. A rerun resumes after the
-    last completed date: only later dates are computed and written.
+    last completed date: only later dates are computed and written. Names
+    come from ``daily`` (``latest_per_day`` rows) when given, else from the
+    raw table.
     """
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
-    if raw is None:
-        raw = raw_table(warehouse)
     since = None
     if warehouse.exists(target):
         since = warehouse.read(target).agg(F.max("as_of_date")).first()[0]
-    daily = model.latest_per_day(raw)
+    if daily is None:
+        daily = model.latest_per_day(raw if raw is not None else raw_table(warehouse))
     if since is not None:
         daily = daily.where(F.col("full_date") > F.lit(since))
     summaries = daily_summary_history(fct, daily, since)
