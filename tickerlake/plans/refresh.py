@@ -7,6 +7,7 @@ partitions and an incremental merge rewrites only the dates it touches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.scd2 import change_starts, validity_intervals
 from tickerlake.plans import model
 from tickerlake.plans.analytics import daily_summary_history
-from tickerlake.plans.ingest import classify_responses, ingest_market_responses
+from tickerlake.plans.ingest import classify_responses, response_rows
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
 from tickerlake.session import ensure_checkpoint_dir
 from tickerlake.sources.tables import Warehouse
@@ -36,13 +37,21 @@ def append_snapshots(warehouse: Warehouse, rows: DataFrame) -> int:
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> int:
-    """Appends accepted responses' rows and records rejected ones; returns rows appended."""
-    classified = classify_responses(responses)
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "response_id", "landed_at", "http_status", "reason"
-    )
-    warehouse.append(rejected, "rejected_responses")
-    return append_snapshots(warehouse, ingest_market_responses(responses))
+    """Appends accepted responses' rows and records rejected ones; returns rows appended.
+
+    Bodies are parsed and validated once for both writes; the classified
+    batch is kept (memory, spilling to disk) only for the duration of the run.
+    """
+    classified = classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = classified.where(F.col("reason").isNotNull()).select(
+            "response_id", "landed_at", "http_status", "reason"
+        )
+        warehouse.append(rejected, "rejected_responses")
+        rows = response_rows(responses, classified).select(*RAW_COLUMNS)
+        return append_snapshots(warehouse, rows)
+    finally:
+        classified.unpersist()
 
 
 def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import utc_date
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.latest import latest_per_key
-from tickerlake.plans.ingest import classify_responses, ingest_market_responses
+from tickerlake.plans.ingest import classify_responses, response_rows
 from tickerlake.plans.model import dim_coin_history
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS, TIE_BREAK_COLUMNS
 from tickerlake.sources.tables import Warehouse
@@ -52,7 +52,7 @@ def ingest_responses_stream(responses: DataFrame, target: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_responses(batch).persist()
-        rows = ingest_market_responses(batch)
+        rows = response_rows(batch, classified).select(*RAW_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
         (
             classified.where(F.col("reason").isNotNull())
