@@ -345,9 +345,7 @@ def load_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Loads every valid load file into a fresh raw table and returns the appended rows."""
     _prepare(spark)
     wh = new_warehouse(spark, "load")
-    lines = files.read_snapshot_lines(spark, folder)
-    wh.append(ingest.rejected_loads(lines), "rejected_loads")
-    refresh.append_snapshots(wh, ingest.load_snapshot_lines(lines))
+    refresh.load_lines(wh, files.read_snapshot_lines(spark, folder))
     return refresh.raw_table(wh)
 
 

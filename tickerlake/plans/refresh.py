@@ -16,7 +16,7 @@ from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.scd2 import change_starts, validity_intervals
 from tickerlake.plans import model
 from tickerlake.plans.analytics import daily_summary_history
-from tickerlake.plans.ingest import classify_responses, response_rows
+from tickerlake.plans.ingest import check_lines, classify_responses, load_snapshot_lines, rejected_loads, response_rows
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
 from tickerlake.session import ensure_checkpoint_dir
 from tickerlake.sources.tables import Warehouse
@@ -66,6 +66,19 @@ def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
     return warehouse.replace(fct.repartition(parts, "full_date"), "fct_prices", partition_by=["full_date"])
 
 
+def load_lines(warehouse: Warehouse, lines: DataFrame) -> int:
+    """Appends every valid load's rows and records failed loads; returns rows appended.
+
+    Lines are parsed and checked once for both writes.
+    """
+    checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        warehouse.append(rejected_loads(lines, checked), "rejected_loads")
+        return append_snapshots(warehouse, load_snapshot_lines(lines, checked))
+    finally:
+        checked.unpersist()
+
+
 def refresh_model(
     warehouse: Warehouse, raw: DataFrame | None = None, rollup: DataFrame | None = None
 ) -> dict[str, int]:
