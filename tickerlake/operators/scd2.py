@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _source_rule(prev: Column, cur: Column) -> Column:
+def _default_rule(prev: Column, cur: Column) -> Column:
     # Previous value NULL (which includes the first row), or both present and
     # different. A change to NULL starts nothing, and the row after a NULL
     # always starts a version, even at an equal value.
@@ -32,8 +32,8 @@ def change_starts(
 ) -> DataFrame:
     """Rows of ``df`` that start a new version of ``tracked`` per ``keys``.
 
-    With ``null_safe=False`` a single tracked column follows the source rule
-    (see ``_source_rule``); with ``null_safe=True`` NULL is an ordinary value and
+    With ``null_safe=False`` a single tracked column follows the default rule
+    (see ``_default_rule``); with ``null_safe=True`` NULL is an ordinary value and
     any difference, NULL included, starts a version. Several tracked columns
     are always compared NULL-safely as a tuple.
     """
@@ -44,7 +44,7 @@ def change_starts(
         lagged = lagged.withColumn(p, F.lag(F.col(c)).over(w))
     if len(tracked) == 1 and not null_safe:
         c = tracked[0]
-        cond = _source_rule(F.col(prev[c]), F.col(c))
+        cond = _default_rule(F.col(prev[c]), F.col(c))
     else:
         same = F.lit(True)
         for c, p in prev.items():

@@ -230,7 +230,7 @@ def price_change_quantiles_approx(fct: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def daily_summary_history(fct: DataFrame, daily: DataFrame, since: _dt.date | None = None) -> DataFrame:
-    """The documented summary as it would have looked on every past date.
+    """The one-row-per-coin summary as it would have looked on every past date.
 
     For date D, rank history built from fact rows up to D has exactly the
     version starts of the full history that fall on or before D (a start

@@ -104,7 +104,7 @@ def commentary_prompts(daily: DataFrame, table_rows: int = DEFAULT_TABLE_ROWS) -
 
 
 def commentary_prompts_rank_moves(summary: DataFrame, table_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
-    """The documented prompt over the latest-day summary with rank movements."""
+    """The prompt over the latest-day summary with rank movements."""
     moved = F.when(
         F.col("previous_rank").isNotNull(),
         F.concat(F.lit("was #"), F.col("previous_rank").cast("string"), F.lit(" until "), F.col("rank_changed_on").cast("string")),

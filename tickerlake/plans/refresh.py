@@ -178,7 +178,7 @@ def backfill_daily_summary(
     target: str = "daily_summary_backfill",
     daily: DataFrame | None = None,
 ) -> int:
-    """Publishes the documented summary for every date of the saved fact.
+    """Publishes the one-row-per-coin summary for every date of the saved fact.
 
     Each date is its own partition of ``target``. A rerun resumes after the
     last completed date: only later dates are computed and written. Names
