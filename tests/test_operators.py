@@ -24,8 +24,8 @@ def test_distributed_numbering_equals_window(spark):
         rows.append((g, rng.randint(0, 200), rng.random() if i % 11 else None, i))
     df = spark.createDataFrame(rows, "g string, k int, v double, id int").repartition(6)
     order = [F.col("k").asc_nulls_last(), F.col("v").desc_nulls_last(), F.col("id").asc()]
-    plain = number_rows(df, order, ["g"], max_group_rows=10**9)
-    spread = number_rows(df, order, ["g"], max_group_rows=None)
+    plain = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    spread = number_rows(df, order, ["g"])
     assert _numbered(plain) == _numbered(spread)
     check = spread.groupBy("g").agg(F.count("*").alias("n"), F.max("position").alias("m"), F.countDistinct("position").alias("d"))
     assert all(r["n"] == r["m"] == r["d"] for r in check.collect())
@@ -33,7 +33,7 @@ def test_distributed_numbering_equals_window(spark):
 
 def test_distributed_numbering_without_groups(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000)
-    out = number_rows(df, [F.col("k").asc()], max_group_rows=None)
+    out = number_rows(df, [F.col("k").asc()])
     assert all(r["k"] + 1 == r["position"] for r in out.collect())
 
 

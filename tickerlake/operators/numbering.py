@@ -1,16 +1,13 @@
 """Gap-free row numbers within groups, safe for groups of any size.
 
-A plain ``row_number()`` window sends each group to one task. That is right
-for groups of bounded size (a page, a day's coins) and wrong for a group that
-can hold a large share of the table (one date's raw rows, one coin's whole
-price series). ``number_rows`` first measures the largest group with a cheap
-partial aggregate and, beyond ``max_group_rows``, numbers rows without ever
-gathering a group:
+A ``row_number()`` window sends each group to one task, which fails for a group
+that holds a large share of the table (one date's raw rows, one coin's whole
+price series). ``number_rows`` never gathers a group:
 
 1. range-partition on (group, order) so a big group spreads over many tasks,
    each holding a contiguous run of the global order;
 2. sort within partitions and tag each row with its partition and a
-   per-partition increasing id; checkpoint so both uses below see the same
+   per-partition increasing id; save them so that both uses below see the same
    rows in the same places;
 3. count rows per (partition, group) - at most #groups + #partitions rows -
    and prefix-sum those counts per group;
@@ -24,45 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.session import ensure_checkpoint_dir
-
-# Largest group numbered by a single task. Above it the distributed path runs.
-DEFAULT_MAX_GROUP_ROWS = 4_000_000
-
-
-def largest_group(df: DataFrame, partition_by: Sequence[str]) -> int:
-    """Row count of the biggest group (0 for an empty input)."""
-    if not partition_by:
-        return df.count()
-    row = df.groupBy(*partition_by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
+from tickerlake.session import saved
 
 
 def number_rows(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    partition_by: Sequence[str] = (),
-    name: str = "position",
-    max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+    df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
-    """Adds ``name`` = 1..n within each ``partition_by`` group in ``order_by`` order.
+    """Adds ``name`` (long) = 1..n within each ``partition_by`` group in ``order_by`` order.
 
     ``order_by`` must be a total order for deterministic numbers; rows that
     tie on every sort key receive consecutive numbers in an unspecified order.
-    ``max_group_rows=None`` always takes the distributed path.
     """
     partition_by = list(partition_by)
-    if max_group_rows is not None and largest_group(df, partition_by) <= max_group_rows:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(name, F.row_number().over(w))
-    return _number_rows_distributed(df, order_by, partition_by, name)
-
-
-def _number_rows_distributed(
-    df: DataFrame, order_by: Sequence[Column], partition_by: list[str], name: str
-) -> DataFrame:
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     columns = df.columns
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -71,8 +42,8 @@ def _number_rows_distributed(
         .sortWithinPartitions(*sort_cols)
         .withColumn("__blk", F.spark_partition_id())
         .withColumn("__row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = saved(tagged, "numbering")
     blocks = tagged.groupBy("__blk", *partition_by).agg(
         F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n")
     )
@@ -89,6 +60,6 @@ def _number_rows_distributed(
     for c in partition_by:
         cond = cond & tagged[c].eqNullSafe(blocks[f"__b_{c}"])
     numbered = tagged.join(blocks, cond, "inner").withColumn(
-        name, (F.col("__before") + F.col("__row") - F.col("__first") + 1).cast("int")
+        name, F.col("__before") + F.col("__row") - F.col("__first") + 1
     )
     return numbered.select(*columns, name)

@@ -91,22 +91,20 @@ def market_cap_scorecard(totals: DataFrame) -> DataFrame:
     )
 
 
-def price_trend(raw: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+def price_trend(raw: DataFrame) -> DataFrame:
     """Price series per coin name over every raw snapshot, numbered by ``seq``.
 
     A busy coin's series can hold a large share of the table, so numbering
     goes through ``number_rows``.
     """
     series = raw.select("coin_name", "fetched_at", "price_usd", "coin_id")
-    kwargs = {} if max_group_rows is None else {"max_group_rows": max_group_rows}
     numbered = number_rows(
         series,
         order_by=[_asc("fetched_at"), _asc("coin_id"), _asc("price_usd")],
         partition_by=["coin_name"],
         name="seq",
-        **kwargs,
     )
-    return numbered.select("coin_name", "seq", "fetched_at", "price_usd")
+    return numbered.select("coin_name", F.col("seq").cast("int").alias("seq"), "fetched_at", "price_usd")
 
 
 def market_cap_by_coin(raw: DataFrame) -> DataFrame:
@@ -123,13 +121,17 @@ def market_cap_by_coin_daily(daily: DataFrame) -> DataFrame:
     )
 
 
+def _position() -> Column:
+    return F.col("position").cast("int").alias("position")
+
+
 def snapshot_by_rank(snapshot: DataFrame) -> DataFrame:
     """A date slice ordered by rank, unranked last, numbered by ``position``."""
     order = [_asc("market_cap_rank")] + [
         _asc(c)
         for c in ["coin_id", "fetched_at", "coin_name", "symbol", "price_usd", "market_cap", "volume_24h", "price_change_24h"]
     ]
-    return number_rows(snapshot.select(*RAW_COLUMNS), order).select("position", *RAW_COLUMNS)
+    return number_rows(snapshot.select(*RAW_COLUMNS), order).select(_position(), *RAW_COLUMNS)
 
 
 def snapshot_by_market_cap(snapshot: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def snapshot_by_market_cap(snapshot: DataFrame) -> DataFrame:
         _asc(c)
         for c in ["coin_id", "fetched_at", "coin_name", "symbol", "price_usd", "market_cap_rank", "volume_24h", "price_change_24h"]
     ]
-    return number_rows(snapshot.select(*RAW_COLUMNS), order).select("position", *RAW_COLUMNS)
+    return number_rows(snapshot.select(*RAW_COLUMNS), order).select(_position(), *RAW_COLUMNS)
 
 
 GAINERS_COLUMNS = ["coin_name", "symbol", "price_usd", "price_change_24h", "market_cap_rank"]
@@ -153,14 +155,14 @@ def gainers_losers(snapshot: DataFrame) -> DataFrame:
     """A date slice ordered by 24-hour change, biggest gain first, no limit."""
     order = [F.col("price_change_24h").desc_nulls_last()] + [_asc(c) for c in _GAINERS_TIES]
     numbered = number_rows(_gainers_input(snapshot), order)
-    return numbered.select("position", *GAINERS_COLUMNS)
+    return numbered.select(_position(), *GAINERS_COLUMNS)
 
 
 def gainers_losers_by_date(raw: DataFrame) -> DataFrame:
     """The gainers and losers table of every snapshot date, numbered per date."""
     order = [F.col("price_change_24h").desc_nulls_last()] + [_asc(c) for c in _GAINERS_TIES]
     numbered = number_rows(_gainers_input(with_snapshot_date(raw)), order, partition_by=["snapshot_date"])
-    return numbered.select("snapshot_date", "position", *GAINERS_COLUMNS)
+    return numbered.select("snapshot_date", _position(), *GAINERS_COLUMNS)
 
 
 def gainers_losers_daily(daily_slice: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ def gainers_losers_daily(daily_slice: DataFrame) -> DataFrame:
     order = [F.col("price_change_24h").desc_nulls_last(), _asc("coin_id")]
     numbered = number_rows(_gainers_input(daily_slice), order)
     return numbered.select(
-        "position", "coin_id", "coin_name", "symbol", "price_usd", "price_change_24h", "market_cap_rank"
+        _position(), "coin_id", "coin_name", "symbol", "price_usd", "price_change_24h", "market_cap_rank"
     )
 
 

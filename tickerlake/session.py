@@ -2,17 +2,15 @@
 
 Jobs that materialise intermediate results (checkpoints, saved model tables,
 stream checkpoints) write under the folder the cluster names in
-``spark.checkpoint.dir``, which must be visible to every executor. Only a
-local-mode session without that setting gets a private temporary folder.
+``spark.checkpoint.dir``, which must be visible to every executor. Without that
+setting they use a folder inside the warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE coalesces small shuffles and splits skewed
 # join partitions at run time; the session zone only affects how timestamps
@@ -41,34 +39,27 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The configured shared checkpoint folder, or None."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Returns the shared checkpoint folder, creating a private one only in local mode."""
-    root = checkpoint_root(spark)
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="tickerlake-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, or one inside the warehouse where it is unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of a job."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/tickerlake-{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path under the shared checkpoint folder that no other run uses; writers create it."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tickerlake-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and reads it back.
+
+    Like ``checkpoint()`` this cuts the lineage and survives lost executors, but it computes ``df``
+    once instead of twice, and the planner knows the size of what it reads.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
