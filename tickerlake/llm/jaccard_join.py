@@ -31,7 +31,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
@@ -49,6 +49,8 @@ TOLERANCE = 1e-6
 BLOCK_TEXTS = 1000
 # Shingles of a block, for groups of long texts.
 BLOCK_SHINGLES = 2_000_000
+# Bits that mark which texts to compare exactly: 16 MB.
+BITMAP_BITS = 1 << 27
 
 _VALUES = BANDS * BAND_VALUES
 _RANDOM = np.random.default_rng(5)
@@ -203,17 +205,30 @@ def _signed(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(signed, "id long, digest binary, size long, bands array<long>, signature binary")
 
 
-def _with_shingles(rows: DataFrame) -> DataFrame:
-    position = rows.columns.index("text")
-    fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name != "text") + ", shingles binary"
+def _shingles_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the rows whose id is in ``ids``, and of few others.
 
-    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A bitmap of fixed size, with a bit for each hashed id, goes to every task. So the texts of
+    other rows are neither parsed nor shuffled. Two ids can share a bit; a join drops such rows.
+    """
+
+    def slot() -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
+
+    words = ids.select(slot().alias("slot")).groupBy(F.shiftright("slot", 6).cast("int").alias("word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(BITMAP_BITS >> 6, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(word_hashes(text.as_py().lower(), True)).tobytes() for text in batch.column(position)]
-            rest = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array(found, pa.binary())], [*rest, "shingles"])
+            slots = batch.column(2).to_numpy()
+            kept = batch.filter(pa.array(shared.value[slots >> 6] >> (slots & 63) & 1 == 1))
+            sets = [shingles(word_hashes(text.as_py().lower(), True)).tobytes() for text in kept.column(1)]
+            yield pa.RecordBatch.from_arrays([kept.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    return rows.mapInArrow(added, fields)
+    return rows.select("id", "text", slot().alias("slot")).mapInArrow(found, "id long, shingles binary")
 
 
 def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -249,7 +264,7 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     blocks = sized.groupBy("group").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
     )
-    similar = _with_shingles(rows.join(sized.join(blocks, "group").drop("size"), "id").dropDuplicates(["id"]))
+    similar = _shingles_of(rows, sized).dropDuplicates(["id"]).join(sized.join(blocks, "group").drop("size"), "id")
     similar = saved(similar, "similar")
     counted = compare_in_blocks(similar, count_links, "id long, root long, links long, blocks long", BLOCK_TEXTS)
     counted = saved(counted, "links")
