@@ -36,7 +36,7 @@ def test_check_digit():
 
 
 def made_documents(spark):
-    rows = [(i, f"Call +1 (555) {i:03} 0{i:03} or write me{i}@mail.example.com today {1800 + i}") for i in range(200)]
+    rows = [(i, f"Call +1 (555) {i:03} 0{i:03} or write me{i}@mail.example.com today {1800 + i}. Again: +1 (555) {i:03} 0{i:03}, {1800 + i}") for i in range(200)]
     rows += [(1000, None), (1001, ""), (None, "card 4111 1111 1111 1111"), (1001, "")]
     return spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, kind int")
 
@@ -58,6 +58,6 @@ def test_rows_and_redaction(spark):
     assert all(s in r["spans"] for r in rows for s in r["pattern_spans"])
     texts = {r["doc_id"]: r["text"] for r in pd_.redact(documents, field).collect()}
     assert texts[1000] is None and texts[1001] == "" and texts[None] == "card [CARD]"
-    assert texts[7].startswith("Call [PHONE] or write [EMAIL] today 1807")
+    assert texts[7].startswith("Call [PHONE] or write [EMAIL] today 1807. Again: [PHONE], 1807")
     empty = documents.limit(0)
     assert pd_.find_personal_data(empty, pd_.fit_field(empty)).count() == 0

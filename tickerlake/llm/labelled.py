@@ -42,5 +42,8 @@ def collect_sample(
     found = rows.select("slot", F.col("mark").cast("int").alias("mark"), "text").mapInArrow(
         hashed, "slot long, mark int, words binary"
     )
-    found = sorted(found.toArrow().to_pylist(), key=lambda x: (x["slot"], x["words"]))
-    return [np.frombuffer(x["words"], np.uint64) for x in found], [x["mark"] for x in found]
+    table = found.toArrow()
+    order = np.lexsort((table["mark"].to_numpy(), table["slot"].to_numpy()))
+    # The arrays share the table's memory.
+    texts = [np.frombuffer(text.as_buffer(), np.uint64) for text in table["words"]]
+    return [texts[i] for i in order], table["mark"].to_numpy()[order].tolist()

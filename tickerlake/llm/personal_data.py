@@ -215,8 +215,11 @@ def fit_field(documents: DataFrame, max_texts: int = 10_000, id_column: str = "d
                 if DIGIT_OR_AT.search(text):
                     tokens = tokens_of(text, pattern_spans(text))
                     found.update(("", s, int(label)) for s, label in zip(tokens.shapes, tokens.labels))
-                    for name in ("neighbours", "repeats"):
-                        found.update((name, str(a), int(b)) for a, b in tokens.labels[getattr(tokens, name)])
+                    pairs = tokens.labels[tokens.repeats]
+                    # A repeat that the patterns miss does not show that its labels differ.
+                    pairs = pairs[(pairs > 0).all(axis=1) | (pairs == 0).all(axis=1)]
+                    found.update(("repeats", str(a), int(b)) for a, b in pairs)
+                    found.update(("neighbours", str(a), int(b)) for a, b in tokens.labels[tokens.neighbours])
             factor, key, label = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(factor, pa.string()), pa.array(key, pa.string()), pa.array(label, pa.int32()), pa.array(found.values(), pa.int64())],

@@ -15,7 +15,7 @@ the bias alone. Texts are scored whole, whatever their length.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,13 +46,14 @@ class FtrlRegression:
     l2: float = 0.001
     passes: int = 4
 
-    def fit(self, texts: Sequence[np.ndarray], labels: Sequence[int]) -> tuple[np.ndarray, float]:
+    def fit(self, texts: Iterable[np.ndarray], labels: Sequence[int]) -> tuple[np.ndarray, float]:
         """Weights and bias. ``texts`` holds each text's n-gram buckets."""
         pull, squares = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
         examples = []
         for found in texts:
             at, count = np.unique(found, return_counts=True)
-            examples.append((np.append(at, 1 << BITS), np.append(count / max(1, len(found)), 1.0)))
+            share = np.append(count / max(1, len(found)), 1.0)
+            examples.append((np.append(at, 1 << BITS).astype(np.int32), share.astype(np.float32)))
         for _ in range(self.passes):
             for (at, value), label in zip(examples, labels):
                 weight = self._weights(pull[at], squares[at])
@@ -87,7 +88,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_texts: int = 12_0
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
     """
     texts, marks = collect_sample(documents, labels, "quality", max_texts)
-    return QualityModel(*FtrlRegression().fit([ngram_buckets(words) for words in texts], marks))
+    return QualityModel(*FtrlRegression().fit(map(ngram_buckets, texts), marks))
 
 
 def score_quality(

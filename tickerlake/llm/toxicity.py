@@ -100,7 +100,7 @@ class ConvolutionTrainer:
 
     def fit(self, texts: Sequence[np.ndarray], labels: Sequence[int]) -> ToxicityModel:
         random = np.random.default_rng(self.seed)
-        texts = [buckets(words, BITS) for words in texts]
+        texts = [buckets(words, BITS).astype(np.int32) for words in texts]
         labels = np.asarray(labels, float)
         embedding = random.normal(0, 0.01, (1 << BITS, self.size)).astype(np.float32)
         embedding[:, 0] = _toxic_share(texts, labels)
