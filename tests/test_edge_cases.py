@@ -120,8 +120,8 @@ def test_all_null_market_caps_total_zero_and_format(spark):
 
 
 def test_whole_dollars_rounds_half_to_even(spark):
-    df = spark.createDataFrame([(2.5,), (3.5,), (3600.0,), (1234567.49,)], "x double")
-    assert [r[0] for r in df.select(whole_dollars("x")).collect()] == ["$2", "$4", "$3,600", "$1,234,567"]
+    df = spark.createDataFrame([(2.5,), (2.5000001,), (3.5,), (3600.0,), (1234567.49,)], "x double")
+    assert [r[0] for r in df.select(whole_dollars("x")).collect()] == ["$2", "$3", "$4", "$3,600", "$1,234,567"]
 
 
 def test_empty_raw_table(spark):
@@ -136,7 +136,7 @@ def test_empty_raw_table(spark):
 
 def test_no_generator_means_no_call_and_null_commentary(spark):
     raw = raw_frame(spark, [row("a", "2024-01-01T10:00:00Z", rank=1)])
-    prompts = commentary.commentary_prompts(model.latest_per_day(raw))
+    prompts = commentary.commentary_prompts(raw)
     out = commentary.generate_commentary(prompts).collect()
     assert len(out) == 1 and out[0]["commentary"] is None
     assert "Name a" in out[0]["prompt"]
@@ -144,7 +144,7 @@ def test_no_generator_means_no_call_and_null_commentary(spark):
 
 def test_generator_is_called_once_per_prompt_with_token_cap(spark):
     raw = raw_frame(spark, [row("a", "2024-01-01T10:00:00Z", rank=1), row("b", "2024-01-02T10:00:00Z", rank=1)])
-    prompts = commentary.commentary_prompts(model.latest_per_day(raw))
+    prompts = commentary.commentary_prompts(raw)
 
     # A stand-in generator for the test: echoes the cap and the prompt's first coin line.
     def stub(system, prompt, max_tokens):
@@ -157,7 +157,7 @@ def test_generator_is_called_once_per_prompt_with_token_cap(spark):
 
 def test_prompt_lists_coins_in_rank_order(spark):
     rows = [row("c", "2024-01-01T10:00:00Z", rank=3), row("a", "2024-01-01T10:00:00Z", rank=1), row("n", "2024-01-01T10:00:00Z")]
-    prompt = commentary.commentary_prompts(model.latest_per_day(raw_frame(spark, rows))).first()["prompt"]
+    prompt = commentary.commentary_prompts(raw_frame(spark, rows)).first()["prompt"]
     lines = prompt.splitlines()
     assert [line.split(" | ")[0] for line in lines[-3:]] == ["Name a", "Name c", "Name n"]
 

@@ -13,22 +13,24 @@ SCORECARD_LABEL = "Total Market Cap — "
 def whole_dollars(x: str | Column) -> Column:
     """'$' + the value rounded half-to-even, with ',' thousands separators.
 
-    ``format_number`` rounds half-to-even on the decimal value, so 2.5 gives
-    '$2' and 3.5 gives '$4'. It is applied to a decimal so large totals keep
-    every digit.
+    The double itself is rounded, so 2.5 gives '$2' and 2.5000001 gives '$3'.
+    The result is a decimal, so large totals keep every digit.
     """
     col = F.col(x) if isinstance(x, str) else x
-    rounded = F.bround(col.cast("decimal(38,6)"), 0)
+    rounded = F.rint(col).cast("decimal(38,0)")
     return F.concat(F.lit("$"), F.format_number(rounded, 0))
 
 
 def iso_utc(ts: str | Column) -> Column:
     """ISO-8601 UTC text with all six fraction digits and an explicit offset.
 
-    ``to_json`` would cut timestamps to milliseconds, so the text is formatted
-    explicitly. The timestamp is shifted to UTC wall-clock first, which makes
-    the result independent of the session time zone.
+    ``to_json`` would cut timestamps to milliseconds. The text is built from the
+    microseconds since 1970, which do not depend on the session time zone.
     """
-    col = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    micros = F.unix_micros(ts)
+    second = F.floor(micros / 1_000_000)
+    day = F.floor(second / 86_400)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).cast("string")
+    clock = second - day * 86_400
+    parts = [F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60, F.pmod(micros, F.lit(1_000_000))]
+    return F.concat(date, F.format_string("T%02d:%02d:%02d.%06d+00:00", *parts))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.plans import analytics, commentary, dashboard, ingest, model, quality, refresh
-from tickerlake.schemas import RAW_COLUMNS
+from tickerlake.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tickerlake.session import ensure_checkpoint_dir, new_work_dir
 from tickerlake.sources import files
 from tickerlake.sources.tables import Warehouse
@@ -61,7 +61,17 @@ def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def fct_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return model.fct_prices(_raw(spark, folder))
+    """Replaces the saved fact, partitioned by date, and returns it read back."""
+    wh = new_warehouse(spark, "fact")
+    refresh.save_fact(wh, model.fct_prices(_raw(spark, folder)))
+    return wh.read("fct_prices").select(*FACT_COLUMNS)
+
+
+def _replaced(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Replaces a model table and returns it read back."""
+    wh = new_warehouse(spark, table.replace("_", "-"))
+    wh.replace(rows, table)
+    return wh.read(table)
 
 
 def latest_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +79,7 @@ def latest_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_coin(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_coin(_raw(spark, folder))
+    return _replaced(spark, "dim_coin", model.dim_coin(_raw(spark, folder)))
 
 
 def dim_coin_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,11 +87,11 @@ def dim_coin_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_date(_raw(spark, folder))
+    return _replaced(spark, "dim_date", model.dim_date(_raw(spark, folder)))
 
 
 def dim_coin_history(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_coin_history(model.fct_prices(_raw(spark, folder)))
+    return _replaced(spark, "dim_coin_history", model.dim_coin_history(model.fct_prices(_raw(spark, folder))))
 
 
 def dim_coin_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +99,10 @@ def dim_coin_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    rollup = _rollup(spark, folder)
-    fct = model.rollup_fct_prices(rollup)
-    return model.daily_summary(fct, model.rollup_dim_coin(rollup), model.dim_coin_history(fct))
+    """Saves the model, publishes the summary view over it and reads the view."""
+    wh = new_warehouse(spark, "summary")
+    refresh.refresh_model(wh, rollup=_rollup(spark, folder))
+    return spark.table(wh.qualified("vw_daily_summary"))
 
 
 def daily_summary_rank_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +112,8 @@ def daily_summary_rank_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return model.latest_prices(model.fct_prices(_raw(spark, folder)))
+    newest = dashboard.snapshot_on_date(_raw(spark, folder))
+    return model.fct_prices(newest.select(*RAW_COLUMNS))
 
 
 def latest_price_per_coin(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,23 +248,16 @@ def gainers_losers_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gainers_losers_daily(spark: SparkSession, folder: str) -> DataFrame:
-    daily = model.latest_per_day(_raw(spark, folder))
-    newest = daily.agg(F.max("full_date")).first()[0]
-    return dashboard.gainers_losers_daily(daily.where(F.col("full_date") == F.lit(newest)))
+    # Only the newest date's snapshots are read and aggregated.
+    newest = dashboard.snapshot_on_date(_raw(spark, folder))
+    return dashboard.gainers_losers_daily(model.latest_per_day(newest.select(*RAW_COLUMNS)))
 
 
 def dashboard_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dashboard dataset for the newest date, reported as (dataset, rows)."""
-    datasets = dashboard.dashboard_datasets(_raw(spark, folder))
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
-        for name, df in datasets.items()
-    ]
-    if not counts:
-        return spark.createDataFrame([], "dataset string, rows bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+    """The rows of every dashboard dataset for the newest date, each as JSON: (dataset, row)."""
+    out = spark.createDataFrame([], "dataset string, row string")
+    for name, rows in dashboard.dashboard_datasets(_raw(spark, folder)).items():
+        out = out.union(rows.select(F.lit(name), F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
     return out
 
 
@@ -396,7 +401,7 @@ def daily_summary_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commentary_prompts(spark: SparkSession, folder: str) -> DataFrame:
-    return commentary.commentary_prompts(model.latest_per_day(_raw(spark, folder)))
+    return commentary.commentary_prompts(_raw(spark, folder))
 
 
 def commentary_prompts_rank_moves(spark: SparkSession, folder: str) -> DataFrame:

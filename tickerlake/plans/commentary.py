@@ -1,125 +1,80 @@
 """Prompts for generated market commentary, the generator call and its table.
 
-A prompt asks for a short newsletter-style commentary over one date's coins.
-Its table lists the date's coins at daily grain (one line per coin, from the
-coin's last snapshot of the day) in rank order. A language model reads a
-bounded context, so the table holds the leading ``table_rows`` coins - one
-page of the market request, 100 by default - while the header lines
-summarise every coin of the date (counts of risers and fallers, total market
-cap). Lines are rendered in parallel; only the bounded table is assembled
-per date.
+A date's snapshots are listed in rank order on numbered pages of ``PAGE_ROWS``
+rows, with one prompt for each page. Every snapshot is on exactly one page, and
+no prompt grows with the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.functions.values import nan_to_null
-from tickerlake.operators.topk import top_k_per_group
+from tickerlake.operators.numbering import number_rows
+from tickerlake.plans.dashboard import rank_order
+from tickerlake.plans.model import with_snapshot_date
 
-DEFAULT_TABLE_ROWS = 100
+PAGE_ROWS = 100
 MAX_TOKENS = 400
 
 # System instruction sent with every prompt.
-SYSTEM_MESSAGE = "You are a concise crypto market analyst who writes short newsletter-style commentary."
+SYSTEM_MESSAGE = "Explain digital coin markets to newsletter readers: plain words, no advice, a few sentences."
 
-PROMPT_INSTRUCTIONS = (
-    "You are a crypto market analyst. Below is the market summary for {date} "
-    "(price, 24h change, market cap rank). Write a short newsletter-style "
-    "commentary in 3-4 sentences. Explicitly mention any notable movers."
-)
+REQUEST = "In three or four sentences, tell newsletter readers how the market moved and which coins stood out."
+MOVES_REQUEST = "In three or four sentences, tell newsletter readers which coins changed rank and which prices moved most."
 
-RANK_MOVES_INSTRUCTIONS = (
-    "You are a crypto market analyst. Below is the market summary for {date} "
-    "with each coin's rank movement (current rank, the rank it replaced and "
-    "when it changed). Write a short newsletter-style commentary in 3-4 "
-    "sentences. Name the coins whose rank shifted and any notable price movers."
-)
 
+def _number(name: str, decimals: int) -> Column:
+    """The value with fixed decimals, exact halves to the even digit; ``n/a`` for NULL, NaN and infinities."""
+    text = F.expr(f"format_number({name}, '0.{'0' * decimals}')")
+    return F.when(F.abs(name) < float("inf"), text).otherwise("n/a")
 
-def _num(c: Column, decimals: int) -> Column:
-    return F.coalesce(F.format_number(nan_to_null(c), decimals), F.lit("NA"))
 
+def _text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("n/a"))
 
-def _text(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("NA"))
 
-
-def _render(ranked: DataFrame, date_col: str, line: Column, header: Column) -> DataFrame:
-    """Joins each date's numbered lines, in position order, under its header."""
-    lines = ranked.select(date_col, "position", line.alias("__line"))
-    table = lines.groupBy(date_col).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("position", "__line"))), lambda s: s["__line"]),
-            "\n",
-        ).alias("__table")
-    )
-    return table.join(header, date_col).select(
-        F.col(date_col).alias("snapshot_date"),
-        F.concat_ws("\n\n", F.col("__header"), F.col("__table")).alias("prompt"),
-    )
+LISTED = {
+    "coin_name": lambda: _text("coin_name"),
+    "symbol": lambda: _text("symbol"),
+    "price_usd": lambda: _number("price_usd", 8),
+    "market_cap_rank": lambda: _text("market_cap_rank"),
+    "price_change_24h": lambda: _number("price_change_24h", 2),
+    "previous_rank": lambda: _text("previous_rank"),
+    "rank_changed_on": lambda: _text("rank_changed_on"),
+}
 
 
-def _stats_header(daily: DataFrame, date_col: str, instructions: str) -> DataFrame:
-    change = nan_to_null("price_change_24h")
-    stats = daily.groupBy(date_col).agg(
-        F.count(F.lit(1)).alias("coins"),
-        F.count(F.when(change > 0, 1)).alias("up"),
-        F.count(F.when(change < 0, 1)).alias("down"),
-        F.coalesce(F.sum(nan_to_null("market_cap")), F.lit(0.0)).alias("cap"),
+def _pages(rows: DataFrame, order: Sequence[Column], columns: Sequence[str], request: str) -> DataFrame:
+    """``snapshot_date``, ``page`` and ``prompt``; ``rows`` has ``snapshot_date``."""
+    numbered = number_rows(rows, order, ["snapshot_date"])
+    lines = numbered.select(
+        "snapshot_date",
+        F.expr(f"cast((position - 1) div {PAGE_ROWS} + 1 as int)").alias("page"),
+        F.struct("position", F.concat_ws(" | ", *[LISTED[c]() for c in columns]).alias("line")).alias("entry"),
     )
-    intro = F.replace(F.lit(instructions), F.lit("{date}"), F.date_format(date_col, "yyyy-MM-dd"))
-    summary = F.format_string(
-        "Coins: %d (up %d, down %d). Total market cap: $%s.",
-        "coins",
-        "up",
-        "down",
-        F.format_number(F.bround("cap", 0), 0),
+    pages = lines.groupBy("snapshot_date", "page").agg(F.array_sort(F.collect_list("entry")).alias("entries"))
+    title = F.format_string("Market snapshot of %s, page %d", F.date_format("snapshot_date", "yyyy-MM-dd"), "page")
+    listed = F.array_join(F.col("entries.line"), "\n")
+    return pages.select(
+        "snapshot_date", "page", F.concat_ws("\n", title, F.lit(request), F.lit(" | ".join(columns)), listed).alias("prompt")
     )
-    return stats.select(date_col, F.concat_ws("\n", intro, summary).alias("__header"))
 
 
-def _by_rank(df: DataFrame, date_col: str, table_rows: int) -> DataFrame:
-    order = [F.col("market_cap_rank").asc_nulls_last(), F.col("coin_id").asc_nulls_last()]
-    return top_k_per_group(df, [date_col], order, table_rows)
+def commentary_prompts(raw: DataFrame) -> DataFrame:
+    """The prompts of every date over its raw snapshots: (snapshot_date, page, prompt)."""
+    columns = ["coin_name", "symbol", "price_usd", "market_cap_rank", "price_change_24h"]
+    return _pages(with_snapshot_date(raw), rank_order(), columns, REQUEST)
 
 
-def commentary_prompts(daily: DataFrame, table_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
-    """One prompt per date from ``latest_per_day`` rows: (snapshot_date, prompt)."""
-    line = F.concat_ws(
-        " | ",
-        _text(F.col("coin_name")),
-        _text(F.col("symbol")),
-        F.concat(F.lit("$"), _num(F.col("price_usd"), 6)),
-        F.concat(_num(F.col("price_change_24h"), 2), F.lit("%")),
-        F.concat(F.lit("#"), _text(F.col("market_cap_rank"))),
-    )
-    header = _stats_header(daily, "full_date", PROMPT_INSTRUCTIONS)
-    return _render(_by_rank(daily, "full_date", table_rows), "full_date", line, header)
-
-
-def commentary_prompts_rank_moves(summary: DataFrame, table_rows: int = DEFAULT_TABLE_ROWS) -> DataFrame:
-    """The prompt over the latest-day summary with rank movements."""
-    moved = F.when(
-        F.col("previous_rank").isNotNull(),
-        F.concat(F.lit("was #"), F.col("previous_rank").cast("string"), F.lit(" until "), F.col("rank_changed_on").cast("string")),
-    ).otherwise(F.concat(F.lit("since "), _text(F.col("rank_changed_on"))))
-    line = F.concat_ws(
-        " | ",
-        _text(F.col("coin_name")),
-        _text(F.col("symbol")),
-        F.concat(F.lit("$"), _num(F.col("price_usd"), 6)),
-        F.concat(_num(F.col("price_change_24h"), 2), F.lit("%")),
-        F.concat(F.lit("#"), _text(F.col("market_cap_rank"))),
-        moved,
-    )
-    header = _stats_header(summary, "full_date", RANK_MOVES_INSTRUCTIONS)
-    return _render(_by_rank(summary, "full_date", table_rows), "full_date", line, header)
+def commentary_prompts_rank_moves(summary: DataFrame) -> DataFrame:
+    """The prompts over the latest-day summary with rank movements."""
+    order = [F.col(c).asc_nulls_last() for c in ("market_cap_rank", "coin_id")]
+    return _pages(summary.withColumnRenamed("full_date", "snapshot_date"), order, list(LISTED), MOVES_REQUEST)
 
 
 Generator = Callable[[str, str, int], str | None]
@@ -149,6 +104,6 @@ def generate_commentary(
 
 
 def commentary_rows(generated: DataFrame, generated_at: Column | None = None) -> DataFrame:
-    """Rows of the commentary table: snapshot_date, prompt, commentary, generated_at."""
+    """Rows of the commentary table: snapshot_date, page, prompt, commentary, generated_at."""
     stamp = generated_at if generated_at is not None else F.current_timestamp()
-    return generated.select("snapshot_date", "prompt", "commentary", stamp.alias("generated_at"))
+    return generated.select("snapshot_date", "page", "prompt", "commentary", stamp.alias("generated_at"))

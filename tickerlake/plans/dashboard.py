@@ -125,13 +125,15 @@ def _position() -> Column:
     return F.col("position").cast("int").alias("position")
 
 
+def rank_order() -> list[Column]:
+    """Order of raw rows by rank, unranked last; the other columns decide ties."""
+    ties = ["coin_id", "fetched_at", "coin_name", "symbol", "price_usd", "market_cap", "volume_24h", "price_change_24h"]
+    return [_asc(c) for c in ["market_cap_rank", *ties]]
+
+
 def snapshot_by_rank(snapshot: DataFrame) -> DataFrame:
     """A date slice ordered by rank, unranked last, numbered by ``position``."""
-    order = [_asc("market_cap_rank")] + [
-        _asc(c)
-        for c in ["coin_id", "fetched_at", "coin_name", "symbol", "price_usd", "market_cap", "volume_24h", "price_change_24h"]
-    ]
-    return number_rows(snapshot.select(*RAW_COLUMNS), order).select(_position(), *RAW_COLUMNS)
+    return number_rows(snapshot.select(*RAW_COLUMNS), rank_order()).select(_position(), *RAW_COLUMNS)
 
 
 def snapshot_by_market_cap(snapshot: DataFrame) -> DataFrame:

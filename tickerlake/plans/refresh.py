@@ -138,7 +138,7 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
     """Applies daily fact rows on or after their coin's earliest new date to the saved history.
 
     Per coin, versions starting on or after its first new date are dropped
-    and rebuilt from the new rows, seeded with the coin's last saved fact row
+    and rebuilt from the new rows and the saved fact rows of other dates since then, seeded with the coin's last saved fact row
     before that date so the change rule sees the right previous rank. The
     version open before it is closed at the first new start. Reapplying the
     same rows gives the same history. Returns the number of history rows.
@@ -157,6 +157,11 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
     ).select(saved_fact["coin_id"], "full_date", "market_cap_rank")
     seed = latest_per_key(before, ["coin_id"], ["full_date"], ["market_cap_rank"]).withColumn("__seed", F.lit(True))
     rows = new_fact.select("coin_id", "full_date", "market_cap_rank", F.lit(False).alias("__seed"))
+    same_day = null_safe_coin(saved_fact, new_fact) & (saved_fact["full_date"] == new_fact["full_date"])
+    others = saved_fact.join(new_fact, same_day, "left_anti")
+    others = others.join(since.withColumnRenamed("coin_id", "__coin"), F.col("coin_id").eqNullSafe(F.col("__coin")))
+    others = others.where(F.col("full_date") >= F.col("__since"))
+    rows = rows.unionByName(others.select("coin_id", "full_date", "market_cap_rank", F.lit(False).alias("__seed")))
     starts = change_starts(seed.unionByName(rows), ["coin_id"], "full_date", ["market_cap_rank"])
     new_versions = starts.where(~F.col("__seed")).select(
         "coin_id", "market_cap_rank", F.col("full_date").alias("__start")

@@ -43,17 +43,34 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def exists(self, table: str) -> bool:
+    def _registered(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
+    def _stored(self, table: str) -> bool:
+        """Whether a finished write left the table's folder in storage."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
+        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+
+    def exists(self, table: str) -> bool:
+        """Whether the table is in storage. A new session's catalog does not know it yet, so it is registered."""
+        if self._registered(table):
+            return True
+        if not self._stored(table):
+            return False
+        self.create_namespace()
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{self.path(table)}'")
+        self.refresh(table)
+        return True
+
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.qualified(table))
 
     def _register(self, df: DataFrame, table: str, partition_by: Sequence[str], recreate: bool) -> None:
         """Registers the table over its folder, with every partition on disk."""
         if recreate:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        if recreate or not self.exists(table):
+        if recreate or not self._registered(table):
             columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
             partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
             self.spark.sql(
@@ -104,6 +121,7 @@ class Warehouse:
         which cuts the lineage to the files about to be replaced.
         """
         ensure_checkpoint_dir(self.spark)
+        self.exists(table)
         partition_by = self.partition_columns(table)
         target = self.spark.table(self.qualified(table))
         staged = df.select(*target.columns).checkpoint(eager=True)

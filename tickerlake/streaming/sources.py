@@ -1,7 +1,7 @@
 """Streaming readers of the landed tables.
 
-A landing folder is read as a file stream; ``file_glob`` narrows it to the
-files of one table when several tables land in the same folder.
+A landing folder is read as a file stream; ``file_glob`` names the
+file or folder of one table when several tables land in the same folder.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ def stream_parquet(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob and not set(file_glob) & set("*?[{"):
+        # A path with a pattern is listed anew for each batch, and finds a file or a folder of part files.
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return reader.parquet(f"{folder}/{file_glob}" if file_glob else folder)
 
 
 def stream_price_snapshots(
