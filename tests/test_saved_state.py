@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import raw_frame, row
@@ -105,3 +106,46 @@ def test_a_stream_reads_a_file_and_a_folder_of_files(spark, scratch_dir):
     stream = sources.stream_price_snapshots(spark, scratch_dir, "price_snapshots.parquet")
     streaming.daily_fact_stream(stream, warehouse, f"{scratch_dir}/progress")
     assert streaming.daily_fact(warehouse).count() == 4
+
+
+def test_a_repeated_load_replaces_its_rows(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir, "repeated_load")
+    first, second = ranks(spark, {1: 1, 2: 2}), ranks(spark, {2: 5})
+    for rows, load in [(first, "a"), (second, "b"), (first, "a")]:
+        assert refresh.append_snapshots(warehouse, rows, load) == rows.count()
+    found = refresh.raw_table(warehouse)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, first.union(second).collect()))
+    loads = warehouse.read("loads").select("load_id", "rows_appended").collect()
+    assert sorted(map(tuple, loads)) == [("a", 4), ("b", 2)]
+
+
+class StopsAtSecondRange(Warehouse):
+    """Fails, as a lost session would, on the second range of summaries."""
+
+    def put(self, df, table, partition_by):
+        if table == "summaries" and self.exists(table):
+            raise InterruptedError
+        return super().put(df, table, partition_by)
+
+
+def test_a_stopped_backfill_goes_on_from_the_saved_state(spark, scratch_dir):
+    # Equal, changed and missing ranks, a coin that skips dates and one that comes late.
+    series = {"a": {1: 1, 2: 1, 3: None, 4: 1, 5: 2, 6: 2}, "b": {1: None, 2: None, 3: 4, 6: 3}, "c": {5: 7, 6: None}}
+    raw = raw_frame(
+        spark, [row(c, f"2024-01-{d:02}T10:00:00Z", rank=r) for c, days in series.items() for d, r in days.items()]
+    )
+    stopped = StopsAtSecondRange(spark, scratch_dir, "backfill_stopped")
+    refresh.save_fact(stopped, model.fct_prices(raw))
+    with pytest.raises(InterruptedError):
+        refresh.backfill_daily_summary(stopped, raw, "summaries", dates_per_write=2)
+    after = Warehouse(spark, scratch_dir, "backfill_resumed")
+    assert after.read("summaries").select("as_of_date").distinct().count() == 2
+    assert refresh.backfill_daily_summary(after, raw, "summaries", dates_per_write=2) == 8
+    found = after.read("summaries").select(
+        "coin_id", F.dayofmonth("as_of_date"), F.dayofmonth("rank_changed_on"), "previous_rank"
+    )
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == [
+        ("a", 1, 1, None), ("a", 2, 1, None), ("a", 3, 1, None), ("a", 4, 4, 1), ("a", 5, 5, 1), ("a", 6, 5, 1),
+        ("b", 1, 1, None), ("b", 2, 2, None), ("b", 3, 3, None), ("b", 6, 6, 4),
+        ("c", 5, 5, None), ("c", 6, 5, None),
+    ]

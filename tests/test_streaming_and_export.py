@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden, raw_frame, row, ts
-from tickerlake.plans import analytics, ingest, model
+from tickerlake.plans import analytics, ingest, model, refresh
 from tickerlake.schemas import MARKET_RESPONSES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from tickerlake.sources.tables import Warehouse
 from tickerlake.streaming import jobs as streaming
@@ -61,7 +61,7 @@ def test_history_and_totals_streams_end_equal_to_batch(spark, scratch_dir):
 
 def test_response_stream_processes_each_landing_once(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
-    target = os.path.join(scratch_dir, "raw")
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "saved"), "stream_ingest")
     ck = os.path.join(scratch_dir, "ck")
 
     def batch(i, n):
@@ -73,14 +73,14 @@ def test_response_stream_processes_each_landing_once(spark, scratch_dir):
         )
 
     _land(batch(1, 3), landing, "l1")
-    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), target, ck)
-    assert spark.read.parquet(target + "/rows").count() == 3
-    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), target, ck)
-    assert spark.read.parquet(target + "/rows").count() == 3
+    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), warehouse, ck)
+    assert refresh.raw_table(warehouse).count() == 3
+    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), warehouse, ck)
+    assert refresh.raw_table(warehouse).count() == 3
     _land(batch(2, 2), landing, "l2")
-    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), target, ck)
-    assert spark.read.parquet(target + "/rows").count() == 5
-    assert spark.read.parquet(target + "/rejected").count() == 2
+    streaming.ingest_responses_stream(sources.stream_market_responses(spark, landing + "/*"), warehouse, ck)
+    assert refresh.raw_table(warehouse).count() == 5
+    assert warehouse.read("rejected_responses").count() == 2
 
 
 def test_ndjson_export_round_trips(spark, scratch_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.plans import analytics, commentary, dashboard, ingest, model, quality, refresh
 from tickerlake.schemas import FACT_COLUMNS, RAW_COLUMNS
-from tickerlake.session import ensure_checkpoint_dir, new_work_dir
+from tickerlake.session import new_work_dir, saved
 from tickerlake.sources import files
 from tickerlake.sources.tables import Warehouse
 from tickerlake.streaming import jobs as streaming
@@ -41,13 +41,9 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_price_snapshots(spark, folder)
 
 
-def _rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily rollup, checkpointed, for jobs that use several model objects.
-
-    The raw table is then scanned once per job instead of once per object.
-    """
-    ensure_checkpoint_dir(spark)
-    return model.daily_rollup(_raw(spark, folder)).checkpoint(eager=True)
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The last raw row of each coin and day, saved, for jobs that read it more than once."""
+    return saved(model.latest_per_day(_raw(spark, folder)), "daily")
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -101,14 +97,14 @@ def dim_coin_history_null_safe(spark: SparkSession, folder: str) -> DataFrame:
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the model, publishes the summary view over it and reads the view."""
     wh = new_warehouse(spark, "summary")
-    refresh.refresh_model(wh, rollup=_rollup(spark, folder))
+    refresh.refresh_model(wh, _raw(spark, folder))
     return spark.table(wh.qualified("vw_daily_summary"))
 
 
 def daily_summary_rank_moves(spark: SparkSession, folder: str) -> DataFrame:
-    rollup = _rollup(spark, folder)
-    fct = model.rollup_fct_prices(rollup)
-    return model.daily_summary_rank_moves(fct, model.rollup_dim_coin_latest(rollup), model.dim_coin_history(fct))
+    daily = _daily(spark, folder)
+    fct = daily.select(*FACT_COLUMNS)
+    return model.daily_summary_rank_moves(fct, model.dim_coin_latest(daily), model.dim_coin_history(fct))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +139,7 @@ def rank_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coin_rank_summary(spark: SparkSession, folder: str) -> DataFrame:
-    fct = model.rollup_fct_prices(_rollup(spark, folder))
+    fct = _daily(spark, folder).select(*FACT_COLUMNS)
     return analytics.coin_rank_summary(fct, model.dim_coin_history(fct))
 
 
@@ -156,7 +152,7 @@ def rank_moves_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def disappeared_coins(spark: SparkSession, folder: str) -> DataFrame:
-    fct = model.rollup_fct_prices(_rollup(spark, folder))
+    fct = _daily(spark, folder).select(*FACT_COLUMNS)
     return analytics.disappeared_coins(fct, model.dim_coin_history(fct))
 
 
@@ -173,11 +169,11 @@ def market_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_movers_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_movers_by_date(model.fct_prices(_raw(spark, folder)), TOP_MOVERS_K)
+    return analytics.top_movers_by_date(_daily(spark, folder), TOP_MOVERS_K)
 
 
 def market_cap_share_by_coin(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.market_cap_share_by_coin(model.fct_prices(_raw(spark, folder)))
+    return analytics.market_cap_share_by_coin(_daily(spark, folder))
 
 
 def distinct_coins_per_date_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,32 +361,27 @@ def export_snapshots_ndjson(spark: SparkSession, folder: str) -> DataFrame:
 # -- model refresh -------------------------------------------------------------------
 
 
-def _seeded_warehouse(spark: SparkSession, folder: str, purpose: str) -> Warehouse:
-    """A warehouse whose raw table starts as the landed snapshot table."""
-    wh = new_warehouse(spark, purpose)
-    refresh.append_snapshots(wh, _raw(spark, folder))
-    return wh
-
-
 def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds every model object from the raw table and reports row counts."""
     wh = new_warehouse(spark, "refresh")
-    return refresh.counts_frame(wh, refresh.refresh_model(wh, rollup=_rollup(spark, folder)))
+    return refresh.counts_frame(wh, refresh.refresh_model(wh, _raw(spark, folder)))
 
 
 def ingest_then_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled run: ingest landed responses into the raw table, then refresh the model."""
-    wh = _seeded_warehouse(spark, folder, "scheduled")
+    """Scheduled run: ingest landed responses, then refresh the model from the landed and the new snapshots."""
+    wh = new_warehouse(spark, "scheduled")
+    landed = _raw(spark, folder)
     refresh.ingest_responses(wh, files.read_market_responses(spark, folder))
-    return refresh.counts_frame(wh, refresh.refresh_model(wh))
+    enlarged = landed.select(*RAW_COLUMNS).unionByName(refresh.raw_table(wh))
+    return refresh.counts_frame(wh, refresh.refresh_model(wh, enlarged))
 
 
 def daily_summary_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Refreshes the model, then publishes the summary of every past date."""
+    """Saves the fact, then publishes the summary of every past date."""
     wh = new_warehouse(spark, "backfill")
-    rollup = _rollup(spark, folder)
-    refresh.refresh_model(wh, rollup=rollup)
-    refresh.backfill_daily_summary(wh, daily=model.rollup_latest_per_day(rollup))
+    daily = _daily(spark, folder)
+    refresh.save_fact(wh, daily.select(*FACT_COLUMNS))
+    refresh.backfill_daily_summary(wh, daily)
     return wh.read("daily_summary_backfill").select(
         "as_of_date", "coin_id", "coin_name", "symbol", "price_usd", "market_cap",
         "market_cap_rank", "price_change_24h", "rank_changed_on", "previous_rank",
@@ -430,12 +421,12 @@ def daily_commentary(spark: SparkSession, folder: str, generator=None) -> DataFr
 
 
 def incremental_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams the landed responses through the ingest into a raw folder; returns its rows."""
+    """Streams the landed responses into a fresh raw table and returns the appended rows."""
     _prepare(spark)
-    work = new_work_dir(spark, "stream-ingest")
+    wh = new_warehouse(spark, "stream-ingest")
     stream = stream_sources.stream_market_responses(spark, folder, "market_responses.parquet")
-    streaming.ingest_responses_stream(stream, f"{work}/raw", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/raw/rows").select(*RAW_COLUMNS)
+    streaming.ingest_responses_stream(stream, wh, f"{wh.root}/_checkpoint")
+    return refresh.raw_table(wh)
 
 
 def streaming_latest_per_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.scd2 import scd2
+from tickerlake.operators.topk import top_k_per_group
 from tickerlake.plans.dashboard import total_market_cap_daily
 from tickerlake.plans.model import latest_full_date, rank_movements
 
+# A rank version: its first date, its rank and the rank of the version before it.
+VERSION_TYPE = "struct<since:date,rank:bigint,previous_rank:bigint>"
+
 
 def current_ranks(history: DataFrame) -> DataFrame:
     """Each coin's open rank version: rank and the date it took effect."""
@@ -156,34 +160,16 @@ def market_breadth_by_date(fct: DataFrame) -> DataFrame:
 
 
 def top_movers_by_date(fct: DataFrame, k: int = 5) -> DataFrame:
-    """Per date, the k largest 24-hour gains and the k largest losses.
+    """Per date, the k largest 24-hour gains and the k largest losses. Ties are broken by coin_id.
 
-    Both sides are numbered in one pass over the fact, partitioned by date;
-    a date holds one row per coin. Ties are broken by coin_id.
+    Each side reads ``fct`` once, so a caller saves a fact that is costly to compute.
     """
-    eligible = fct.where(
-        F.col("coin_id").isNotNull() & nan_to_null("price_change_24h").isNotNull()
-    ).select("full_date", "coin_id", "price_change_24h")
-    by_date = Window.partitionBy("full_date")
-    gain_rank = F.row_number().over(by_date.orderBy(F.col("price_change_24h").desc(), "coin_id"))
-    loss_rank = F.row_number().over(by_date.orderBy(F.col("price_change_24h").asc(), "coin_id"))
-    ranked = eligible.select("*", gain_rank.alias("__g"), loss_rank.alias("__l")).where(
-        (F.col("__g") <= k) | (F.col("__l") <= k)
-    )
-    sides = F.explode(
-        F.array(
-            F.struct(F.lit("gainer").alias("side"), F.col("__g").alias("position")),
-            F.struct(F.lit("loser").alias("side"), F.col("__l").alias("position")),
-        )
-    )
-    out = ranked.select("full_date", "coin_id", "price_change_24h", sides.alias("__s"))
-    return out.where(F.col("__s.position") <= k).select(
-        "full_date",
-        F.col("__s.side").alias("side"),
-        F.col("__s.position").cast("int").alias("position"),
-        "coin_id",
-        "price_change_24h",
-    )
+    eligible = fct.where(F.col("coin_id").isNotNull() & nan_to_null("price_change_24h").isNotNull())
+    change = F.col("price_change_24h")
+    gainers = top_k_per_group(eligible, ["full_date"], [change.desc(), F.col("coin_id")], k)
+    losers = top_k_per_group(eligible, ["full_date"], [change.asc(), F.col("coin_id")], k)
+    both = gainers.withColumn("side", F.lit("gainer")).unionByName(losers.withColumn("side", F.lit("loser")))
+    return both.select("full_date", "side", F.col("position").cast("int"), "coin_id", "price_change_24h")
 
 
 def market_cap_share_by_coin(fct: DataFrame) -> DataFrame:
@@ -229,37 +215,41 @@ def price_change_quantiles_approx(fct: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def daily_summary_history(fct: DataFrame, daily: DataFrame, since: _dt.date | None = None) -> DataFrame:
-    """The one-row-per-coin summary as it would have looked on every past date.
+def rank_versions_by_date(fct: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Fact rows with the rank version that covers them: ``version`` (since, rank, previous_rank).
 
-    For date D, rank history built from fact rows up to D has exactly the
-    version starts of the full history that fall on or before D (a start
-    depends only on earlier rows), so one pass over the fact gives every
-    day's summary: the version covering D and the rank of the version before
-    it. Names come from the coin's last raw row of D itself. ``since``
-    restricts the output to dates after it, for resuming.
+    ``state`` holds the last row of each coin before those in ``fct``, as returned by this function,
+    so a long history can be worked through in ranges of dates. Its rows are part of the result.
+    A version start depends only on earlier rows: each date gets what was known on that date.
     """
-    w = Window.partitionBy("coin_id").orderBy("full_date")
-    prev = F.lag("market_cap_rank").over(w)
-    cur = F.col("market_cap_rank")
-    starts = prev.isNull() | (prev.isNotNull() & cur.isNotNull() & (prev != cur))
-    flagged = fct.where(F.col("coin_id").isNotNull()).withColumn("__start", starts)
-    versions = flagged.where(F.col("__start")).select(
-        "coin_id",
-        F.col("full_date").alias("rank_changed_on"),
-        F.lag("market_cap_rank").over(w).alias("previous_rank"),
+    rows = fct.where(F.col("coin_id").isNotNull()).withColumn("known", F.lit(None).cast(VERSION_TYPE))
+    if state is not None:
+        rows = rows.unionByName(state.withColumnRenamed("version", "known"))
+    by_coin = Window.partitionBy("coin_id").orderBy("full_date")
+    earlier = by_coin.rowsBetween(Window.unboundedPreceding, -1)
+    before, now = F.lag("market_cap_rank").over(by_coin), F.col("market_cap_rank")
+    starts = F.col("known").isNull() & (before.isNull() | F.coalesce(before != now, F.lit(False)))
+    # The rank of each version, wrapped so that a NULL rank is not skipped.
+    opened = F.when(F.col("__starts"), F.struct(now.alias("rank"))).when(
+        F.col("known").isNotNull(), F.struct(F.col("known.rank").alias("rank"))
     )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    covering = flagged.withColumn(
-        "rank_changed_on",
-        F.last(F.when(F.col("__start"), F.col("full_date")), ignorenulls=True).over(running),
+    started = F.struct(F.col("full_date").alias("since"), now.alias("rank"), F.col("__before.rank").alias("previous_rank"))
+    return (
+        rows.withColumn("__starts", starts)
+        .withColumn("__before", F.last(opened, ignorenulls=True).over(earlier))
+        .withColumn("version", F.when(F.col("__starts"), started.cast(VERSION_TYPE)).otherwise(F.col("known")))
+        .withColumn("version", F.last("version", ignorenulls=True).over(by_coin.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(*fct.columns, "version")
     )
-    out = covering.join(versions, ["coin_id", "rank_changed_on"], "left")
-    if since is not None:
-        out = out.where(F.col("full_date") > F.lit(since))
+
+
+def daily_summary_history(versions: DataFrame, daily: DataFrame) -> DataFrame:
+    """The one-row-per-coin summary as it looked on each date of ``versions`` (see ``rank_versions_by_date``).
+
+    Names come from ``daily``, the coin's last raw row of that date.
+    """
     names = daily.select("coin_id", "full_date", "coin_name", "symbol")
-    out = out.join(names, ["coin_id", "full_date"], "left")
-    return out.select(
+    return versions.join(names, ["coin_id", "full_date"], "left").select(
         F.col("full_date").alias("as_of_date"),
         "coin_id",
         "coin_name",
@@ -268,6 +258,6 @@ def daily_summary_history(fct: DataFrame, daily: DataFrame, since: _dt.date | No
         "market_cap",
         "market_cap_rank",
         "price_change_24h",
-        "rank_changed_on",
-        "previous_rank",
+        F.col("version.since").alias("rank_changed_on"),
+        "version.previous_rank",
     )

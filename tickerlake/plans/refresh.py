@@ -1,12 +1,14 @@
 """Jobs that write the model: full refresh, ingest, incremental merges, backfill.
 
 Tables live in a ``Warehouse``. The raw table is partitioned by
-``snapshot_date`` and the fact by ``full_date``, so date slices prune
+``snapshot_date`` and load, and the fact by ``full_date``, so date slices prune
 partitions and an incremental merge rewrites only the dates it touches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,14 @@ from tickerlake.functions.dates import utc_date
 from tickerlake.operators.latest import latest_per_key
 from tickerlake.operators.scd2 import change_starts, validity_intervals
 from tickerlake.plans import model
-from tickerlake.plans.analytics import daily_summary_history
+from tickerlake.plans.analytics import daily_summary_history, rank_versions_by_date
 from tickerlake.plans.ingest import check_lines, classify_responses, load_snapshot_lines, rejected_loads, response_rows
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS
-from tickerlake.session import ensure_checkpoint_dir
+from tickerlake.session import saved
 from tickerlake.sources.tables import Warehouse
 
 RAW_TABLE = "raw_snapshots"
+LOADS_TABLE = "loads"
 MODEL_OBJECTS = ["dim_coin", "dim_date", "fct_prices", "dim_coin_history", "vw_daily_summary"]
 
 
@@ -30,40 +33,44 @@ def raw_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(RAW_TABLE).select(*RAW_COLUMNS)
 
 
-def append_snapshots(warehouse: Warehouse, rows: DataFrame) -> int:
-    """Appends raw rows (no deduplication), partitioned by UTC snapshot date."""
-    dated = rows.select(*RAW_COLUMNS, utc_date("fetched_at").alias("snapshot_date"))
-    return warehouse.append(dated, RAW_TABLE, partition_by=["snapshot_date"])
+def append_snapshots(warehouse: Warehouse, rows: DataFrame, load_id: str | None = None) -> int:
+    """Appends raw rows (no deduplication) and records their number in ``loads``; returns that number.
+
+    The table is partitioned by UTC snapshot date and load. A load that is repeated under its
+    ``load_id`` after a failure replaces its own rows. Rows are gathered by date, and Spark splits
+    large dates, so a backlog of many dates does not leave a file per task and date.
+    """
+    load_id = load_id or uuid.uuid4().hex
+    dated = rows.select(*RAW_COLUMNS, utc_date("fetched_at").alias("snapshot_date"), F.lit(load_id).alias("load_id"))
+    count = warehouse.put(dated.hint("rebalance", "snapshot_date"), RAW_TABLE, ["snapshot_date", "load_id"])
+    report = warehouse.spark.range(1).select(F.lit(count).cast("long").alias("rows_appended"), F.lit(load_id).alias("load_id"))
+    warehouse.put(report, LOADS_TABLE, ["load_id"])
+    return count
 
 
-def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> int:
+def ingest_responses(warehouse: Warehouse, responses: DataFrame, load_id: str | None = None) -> int:
     """Appends accepted responses' rows and records rejected ones; returns rows appended.
 
     Bodies are parsed and validated once for both writes; the classified
     batch is kept (memory, spilling to disk) only for the duration of the run.
+    Repeating a ``load_id`` replaces what its earlier attempt wrote.
     """
+    load_id = load_id or uuid.uuid4().hex
     classified = classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = classified.where(F.col("reason").isNotNull()).select(
-            "response_id", "landed_at", "http_status", "reason"
+            "response_id", "landed_at", "http_status", "reason", F.lit(load_id).alias("load_id")
         )
-        warehouse.append(rejected, "rejected_responses")
+        warehouse.put(rejected, "rejected_responses", ["load_id"])
         rows = response_rows(responses, classified).select(*RAW_COLUMNS)
-        return append_snapshots(warehouse, rows)
+        return append_snapshots(warehouse, rows, load_id)
     finally:
         classified.unpersist()
 
 
 def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
-    """Replaces the fact, one folder per date.
-
-    Rows are clustered by date first so each date is written as one file; a
-    date holds one row per coin, so it is bounded by the number of coins.
-    The partition count is explicit so the dates are written by parallel
-    tasks rather than coalesced into one.
-    """
-    parts = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-    return warehouse.replace(fct.repartition(parts, "full_date"), "fct_prices", partition_by=["full_date"])
+    """Replaces the fact, one folder per date. Rows are gathered by date; Spark splits large dates over tasks."""
+    return warehouse.replace(fct.hint("rebalance", "full_date"), "fct_prices", partition_by=["full_date"])
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> int:
@@ -79,26 +86,19 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> int:
         checked.unpersist()
 
 
-def refresh_model(
-    warehouse: Warehouse, raw: DataFrame | None = None, rollup: DataFrame | None = None
-) -> dict[str, int]:
+def refresh_model(warehouse: Warehouse, raw: DataFrame | None = None) -> dict[str, int]:
     """Rebuilds the star schema and rank history from the raw table; republishes the view.
 
-    ``raw`` defaults to the warehouse's raw table; a caller that already holds
-    its checkpointed ``daily_rollup`` may pass that instead. Returns the row
-    count of every model object. The history is built from the fact as saved
-    in this run, and the view reads the saved tables.
+    ``raw`` defaults to the warehouse's raw table. Returns the row count of
+    every model object. The history is built from the fact as saved in this
+    run, and the view reads the saved tables.
     """
-    if rollup is None:
-        if raw is None:
-            raw = raw_table(warehouse)
-        # One scan of the raw table; the rollup is checkpointed and feeds all objects.
-        ensure_checkpoint_dir(warehouse.spark)
-        rollup = model.daily_rollup(raw).checkpoint(eager=True)
+    # One scan of the raw table; the rollup is saved and feeds all objects.
+    rollup = saved(model.daily_rollup(raw_table(warehouse) if raw is None else raw), "rollup")
     counts = {
-        "dim_coin": warehouse.replace(model.rollup_dim_coin(rollup), "dim_coin"),
-        "dim_date": warehouse.replace(model.rollup_dim_date(rollup), "dim_date"),
-        "fct_prices": save_fact(warehouse, model.rollup_fct_prices(rollup)),
+        "dim_coin": warehouse.replace(model.dim_coin(rollup), "dim_coin"),
+        "dim_date": warehouse.replace(model.dim_date(rollup), "dim_date"),
+        "fct_prices": save_fact(warehouse, model.fct_prices(rollup)),
     }
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
     counts["dim_coin_history"] = warehouse.replace(model.dim_coin_history(fct), "dim_coin_history")
@@ -122,12 +122,12 @@ def merge_daily_fact(warehouse: Warehouse, batch: DataFrame) -> int:
     Merging the same batch again rewrites the same rows, so it changes
     nothing. Returns the number of rows written.
     """
-    fresh = model.fct_prices(batch)
-    saved = warehouse.read("fct_prices").select(*FACT_COLUMNS)
+    fresh = saved(model.fct_prices(batch), "fresh-fact")
+    stored = warehouse.read("fct_prices").select(*FACT_COLUMNS)
     touched_dates = fresh.select("full_date").distinct()
-    kept = saved.join(touched_dates, "full_date", "left_semi").join(
+    kept = stored.join(touched_dates, "full_date", "left_semi").join(
         fresh.select("coin_id", "full_date"),
-        (saved["full_date"] == fresh["full_date"]) & saved["coin_id"].eqNullSafe(fresh["coin_id"]),
+        (stored["full_date"] == fresh["full_date"]) & stored["coin_id"].eqNullSafe(fresh["coin_id"]),
         "left_anti",
     )
     merged = kept.unionByName(fresh)
@@ -138,14 +138,14 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
     """Applies daily fact rows on or after their coin's earliest new date to the saved history.
 
     Per coin, versions starting on or after its first new date are dropped
-    and rebuilt from the new rows and the saved fact rows of other dates since then, seeded with the coin's last saved fact row
-    before that date so the change rule sees the right previous rank. The
+    and rebuilt from the new rows and the saved fact rows of other dates since
+    then, seeded with the coin's last saved fact row before that date so the change rule sees the right previous rank. The
     version open before it is closed at the first new start. Reapplying the
     same rows gives the same history. Returns the number of history rows.
     """
     saved_history = warehouse.read("dim_coin_history").select(*HISTORY_COLUMNS)
     saved_fact = warehouse.read("fct_prices").select(*FACT_COLUMNS)
-    new_fact = new_fact.select(*FACT_COLUMNS)
+    new_fact = saved(new_fact.select(*FACT_COLUMNS), "new-fact")
     since = new_fact.groupBy("coin_id").agg(F.min("full_date").alias("__since"))
 
     def null_safe_coin(left, right):
@@ -174,29 +174,42 @@ def merge_rank_history(warehouse: Warehouse, new_fact: DataFrame) -> int:
     # valid_to and is_current are recomputed over each coin's combined versions.
     combined = kept.unionByName(new_versions)
     rebuilt = validity_intervals(combined, ["coin_id"], "__start").select(*HISTORY_COLUMNS)
-    return warehouse.replace(rebuilt.checkpoint(eager=True), "dim_coin_history")
+    return warehouse.replace(saved(rebuilt, "rank-history"), "dim_coin_history")
 
 
 def backfill_daily_summary(
     warehouse: Warehouse,
     raw: DataFrame | None = None,
     target: str = "daily_summary_backfill",
-    daily: DataFrame | None = None,
+    dates_per_write: int = 90,
 ) -> int:
-    """Publishes the one-row-per-coin summary for every date of the saved fact.
+    """Publishes the one-row-per-coin summary for every date of the saved fact; returns rows written.
 
-    Each date is its own partition of ``target``. A rerun resumes after the
-    last completed date: only later dates are computed and written. Names
-    come from ``daily`` (``latest_per_day`` rows) when given, else from the
-    raw table.
+    Works through the dates in order, ``dates_per_write`` at a time, and writes each date as its own
+    partition of ``target``. Each range starts from the last row of every coin, which the range before
+    it saved in ``<target>_state``. A run after a stop goes on after the last published date.
     """
+    state_table = f"{target}_state"
     fct = warehouse.read("fct_prices").select(*FACT_COLUMNS)
-    since = None
-    if warehouse.exists(target):
-        since = warehouse.read(target).agg(F.max("as_of_date")).first()[0]
-    if daily is None:
-        daily = model.latest_per_day(raw if raw is not None else raw_table(warehouse))
-    if since is not None:
-        daily = daily.where(F.col("full_date") > F.lit(since))
-    summaries = daily_summary_history(fct, daily, since)
-    return warehouse.append(summaries, target, partition_by=["as_of_date"])
+    daily = model.latest_per_day(raw if raw is not None else raw_table(warehouse))
+    done = warehouse.read(target).agg(F.max("as_of_date")).first()[0] if warehouse.exists(target) else None
+    dates = fct.select("full_date").distinct().where(F.col("full_date").isNotNull())
+    if done is not None:
+        dates = dates.where(F.col("full_date") > F.lit(done))
+    # One entry for each calendar date.
+    todo = sorted(row[0] for row in dates.collect())
+    written = 0
+    for first in range(0, len(todo), dates_per_write):
+        part = todo[first : first + dates_per_write]
+        in_part = F.col("full_date").between(F.lit(part[0]), F.lit(part[-1]))
+        state = None
+        if done is not None:
+            state = warehouse.read(state_table).where(F.col("through") == F.lit(done)).drop("through")
+        versions = saved(rank_versions_by_date(fct.where(in_part), state), "rank-versions")
+        last = latest_per_key(versions, ["coin_id"], ["full_date"]).select(*versions.columns)
+        # The state is written first: a published range always has one.
+        warehouse.put(last.withColumn("through", F.lit(part[-1])), state_table, ["through"])
+        summaries = daily_summary_history(versions.where(in_part), daily.where(in_part))
+        written += warehouse.put(summaries.hint("rebalance", "as_of_date"), target, ["as_of_date"])
+        done = part[-1]
+    return written

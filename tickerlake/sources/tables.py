@@ -48,8 +48,11 @@ class Warehouse:
 
     def _stored(self, table: str) -> bool:
         """Whether a finished write left the table's folder in storage."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder, marker = path(self.path(table)), path(f"{self.path(table)}/_SUCCESS")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # A partitioned table without rows leaves only the marker and counts as missing.
+        return files.exists(marker) and len(files.listStatus(folder)) > 1
 
     def exists(self, table: str) -> bool:
         """Whether the table is in storage. A new session's catalog does not know it yet, so it is registered."""
@@ -114,6 +117,17 @@ class Warehouse:
         self._register(df, table, partition_by, recreate=False)
         return rows
 
+    def put(self, df: DataFrame, table: str, partition_by: Sequence[str]) -> int:
+        """Writes ``df`` in place of the partitions it holds and keeps the others; returns the rows written.
+
+        ``df`` must not read the table. Repeating a write changes nothing, unlike ``append``.
+        """
+        if not self.exists(table):
+            return self.replace(df, table, partition_by)
+        rows = self._write(df, table, "overwrite", partition_by, overwrite="dynamic")
+        self.refresh(table)
+        return rows
+
     def overwrite_partitions(self, df: DataFrame, table: str) -> int:
         """Replaces exactly the partitions present in ``df`` (an upsert by partition).
 

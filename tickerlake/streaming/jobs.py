@@ -11,7 +11,7 @@
   versions.
 
 Micro-batches are written through ``foreachBatch``. Every write replaces
-what the same batch would produce (a folder per batch id, or the partitions
+what the same batch would produce (a load per batch id, or the partitions
 the batch touches recomputed from state that already includes the batch), so
 replays after a failure are harmless.
 """
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import utc_date
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.latest import latest_per_key
-from tickerlake.plans.ingest import classify_responses, response_rows
-from tickerlake.plans.model import dim_coin_history
+from tickerlake.plans.model import dim_coin_history, latest_per_day
+from tickerlake.plans.refresh import ingest_responses
 from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS, TIE_BREAK_COLUMNS
+from tickerlake.session import saved
 from tickerlake.sources.tables import Warehouse
 
 DAILY_STATE = "latest_per_day_state"
@@ -43,24 +44,17 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
-def ingest_responses_stream(responses: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Appends rows of accepted responses under ``target/rows``; rejections under ``target/rejected``.
+def ingest_responses_stream(
+    responses: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, name: str = "stream"
+):
+    """Appends rows of accepted responses to the raw table and records rejected ones.
 
-    Each micro-batch writes its own ``batch_id=<n>`` folder in overwrite mode,
-    so a replayed batch replaces its earlier output rather than adding to it.
+    Each micro-batch is a load named after the stream and the batch, so a replayed batch
+    replaces its earlier rows. Streams that share a warehouse need different names.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_responses(batch).persist()
-        rows = response_rows(batch, classified).select(*RAW_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
-        (
-            classified.where(F.col("reason").isNotNull())
-            .select("response_id", "landed_at", "http_status", "reason")
-            .write.mode("overwrite")
-            .parquet(f"{target}/rejected/batch_id={batch_id}")
-        )
-        classified.unpersist()
+        ingest_responses(warehouse, batch, f"{name}-{batch_id}")
 
     return _run(responses.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -73,16 +67,14 @@ def _merge_daily_state(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     the dates present in the batch are rewritten. Returns the batch's
     touched (coin_id, full_date) keys.
     """
-    fresh = latest_per_key(
-        batch, ["coin_id", utc_date("fetched_at").alias("full_date")], ["fetched_at"], TIE_BREAK_COLUMNS
-    ).select(*RAW_COLUMNS, "full_date")
+    fresh = saved(latest_per_day(batch), "fresh-days")
     if not warehouse.exists(DAILY_STATE):
         warehouse.create_namespace()
         warehouse.replace(fresh, DAILY_STATE, partition_by=["full_date"])
         return fresh.select("coin_id", "full_date")
-    saved = warehouse.read(DAILY_STATE).select(*RAW_COLUMNS, "full_date")
+    stored = warehouse.read(DAILY_STATE).select(*RAW_COLUMNS, "full_date")
     dates = fresh.select("full_date").distinct()
-    same_dates = saved.join(dates, "full_date", "left_semi").select(*RAW_COLUMNS, "full_date")
+    same_dates = stored.join(dates, "full_date", "left_semi").select(*RAW_COLUMNS, "full_date")
     merged = latest_per_key(
         same_dates.unionByName(fresh), ["coin_id", "full_date"], ["fetched_at"], TIE_BREAK_COLUMNS
     ).select(*RAW_COLUMNS, "full_date")
