@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.byte_bpe import default_rank_file, encode_documents
+from tickerlake.llm.conversation_trie import build_trie
 from tickerlake.llm.jaccard_join import join_similar
+from tickerlake.llm.license_scan import find_licenses
 from tickerlake.llm.mixing import mix_sources, tempered_weights
+from tickerlake.llm.periodic_runs import RUN_FIELDS, add_runs
 from tickerlake.llm.personal_data import KINDS, find_personal_data, fit_field
 from tickerlake.llm.quality import score_quality, train_quality
 from tickerlake.llm.sharding import shard_rows
@@ -104,3 +107,42 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def repetitions(documents: DataFrame) -> DataFrame:
+    """The runs of each document: their number, the one with most repeats, and digests of all runs and of the text without them."""
+    found = add_runs(documents.select("doc_id", "text"))
+    # Of equally many repeats, the smallest start, then period, counts.
+    ranked = F.transform(
+        "runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run"))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("top", F.array_max(ranked)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"top.{name}").alias(name) for name in RUN_FIELDS],
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in each document: where phrases stand word for word, and the labels of these and of similar blocks."""
+    found = find_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places")["start"].alias("first_word"),
+        F.array_max("places")["start"].alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of the conversations, with the tokens (words) that caching shared openings saves."""
+    return build_trie(turns, conversations).withColumnRenamed("saved_words", "saved_tokens")
