@@ -55,6 +55,35 @@ def test_toxicity(spark):
     assert 0 <= min(r["score"] for r in scored.collect()) and scored.count() == rows.count()
 
 
+def test_long_texts_score_like_one_convolution():
+    rng = np.random.default_rng(4)
+    words = rng.integers(1, 1 << 62, 300).astype(np.uint64)
+    slots = np.zeros(1 << toxicity.BITS, np.int32)
+    slots[toxicity.buckets(words[:40], toxicity.BITS)] = np.arange(1, 41)
+    responses = rng.normal(size=(sum(toxicity.WIDTHS), 41, 6)).astype(np.float32)
+    responses[:, 0] = 0
+    biases, output = rng.normal(0, 0.1, (len(toxicity.WIDTHS), 6)), rng.normal(0, 0.2, len(toxicity.WIDTHS) * 6)
+    model = toxicity.ToxicityModel(slots, responses, biases, output, 0.1)
+    for n in (0, 1, 2, 50, toxicity.PIECE - 2, toxicity.PIECE, toxicity.PIECE + 1, 20_000):
+        text = words[np.where(rng.random(n) < 0.02, rng.integers(0, 40, n), rng.integers(40, 300, n))]
+        at = np.concatenate([[0, 0], slots[toxicity.buckets(text, toxicity.BITS)], [0, 0]])
+        pooled, first = [], 0
+        for k, width in enumerate(toxicity.WIDTHS):
+            windows = sum(responses[first + o][at[o : len(at) - width + 1 + o]] for o in range(width)) + biases[k]
+            pooled.append(np.maximum(windows.max(axis=0), 0))
+            first += width
+        expected = 1 / (1 + np.exp(-(np.concatenate(pooled) @ output + 0.1)))
+        assert abs(model.score(text) - expected) < 1e-6
+
+
+def test_a_column_named_like_the_score_is_replaced(spark):
+    rows = made_texts(spark, 5).withColumnRenamed("lang", "score")
+    model = quality.train_quality(rows, rows.select("doc_id", "quality"))
+    scored = quality.score_quality(rows, model)
+    assert scored.columns == ["doc_id", "quality", "toxic", "score"]
+    assert all(0 <= r["score"] <= 1 for r in scored.select("score").collect())
+
+
 def test_models_without_labels(spark):
     rows = made_texts(spark, 5)
     none = rows.limit(0)

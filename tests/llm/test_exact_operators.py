@@ -63,6 +63,13 @@ def test_fingerprints_find_a_moved_passage(spark):
     frame = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "id int, text string")
     hexed = [r["fingerprint"] for r in fingerprints.add_fingerprint(frame).orderBy("id").collect()]
     assert hexed == [f.tobytes().hex() for f in found]
+    pairs = spark.createDataFrame([(i, r, rows[0], r, "old") for i, r in enumerate(rows)], "id int, a string, b string, c string, a_fingerprint string")
+    compared = fingerprints.compare_texts(pairs, "a", ["b", "c"])
+    assert compared.columns == ["id", "a_fingerprint", "b_fingerprint", "c_fingerprint", "b_likeness", "c_likeness"]
+    for r in compared.collect():
+        i = r["id"]
+        assert r["a_fingerprint"] == r["c_fingerprint"] == hexed[i] and r["b_fingerprint"] == hexed[0]
+        assert (r["b_likeness"], r["c_likeness"]) == (like(found[i : i + 1], found[:1])[0], 1)
 
 
 @pytest.mark.parametrize("rate", [0.0, 0.3, 4.0, 900.0])

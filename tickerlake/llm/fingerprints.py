@@ -20,8 +20,8 @@ A fingerprint samples the phrase names of each level: names are dealt into
 the highest level on which both have enough phrases.
 
 Defined results: a NULL text counts as empty; empty texts are alike with
-likeness 1, an empty and another text with 0. Equal texts have equal fingerprints.
-Texts are parsed whole, whatever their length.
+likeness 1, an empty and another text with 0. Equal texts have equal fingerprints, so
+repeated rows do too. An empty table gives an empty result. Texts are parsed whole, whatever their length.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 LEVELS = 4
 BINS = 64
@@ -141,19 +141,52 @@ def likeness_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def add_fingerprint(documents: DataFrame, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """All columns of ``documents``, and the fingerprint of ``text_column`` in hexadecimal as ``name``."""
-    schema = StructType([*documents.schema.fields, StructField(name, StringType())])
+    """All columns of ``documents``, and the fingerprint of ``text_column`` in hexadecimal as ``name``.
+
+    A column of ``documents`` with this name is replaced.
+    """
     position = documents.columns.index(text_column)
+    rest = [i for i, column in enumerate(documents.columns) if column != name]
+    schema = StructType([*(documents.schema.fields[i] for i in rest), StructField(name, StringType())])
 
     def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = fingerprints([text or "" for text in batch.column(position).to_pylist()])
-            column = pa.array([row.tobytes().hex() for row in found], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, name])
+            found = _hex(fingerprints([text or "" for text in batch.column(position).to_pylist()]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in rest), found], schema.names)
 
     return documents.mapInArrow(added, schema)
 
 
+def _hex(found: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes().hex() for row in found], pa.string())
+
+
+def compare_texts(rows: DataFrame, text_column: str, others: Sequence[str]) -> DataFrame:
+    """Fingerprints of several texts of each row, and how like the first text the others are, in one step.
+
+    Each text column gives way to its fingerprint ``<column>_fingerprint``, and each of ``others`` also to
+    ``<column>_likeness``. Columns of ``rows`` with these names are replaced. A text that stands in several
+    places of a batch is parsed once.
+    """
+    texts = [text_column, *others]
+    new = [f"{name}_fingerprint" for name in texts] + [f"{name}_likeness" for name in others]
+    places = [rows.columns.index(name) for name in texts]
+    rest = [i for i, name in enumerate(rows.columns) if i not in places and name not in new]
+    added = [StructField(name, StringType() if i < len(texts) else DoubleType()) for i, name in enumerate(new)]
+    schema = StructType([*(rows.schema.fields[i] for i in rest), *added])
+
+    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[str, int] = {}
+            at = [[seen.setdefault(text or "", len(seen)) for text in batch.column(i).to_pylist()] for i in places]
+            found = fingerprints(list(seen))
+            likenesses = [pa.array(likeness_of(found[at[0]], found[other])) for other in at[1:]]
+            columns = [*(batch.column(i) for i in rest), *(_hex(found[column]) for column in at), *likenesses]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return rows.mapInArrow(compared, schema)
+
+
 def likeness(a: str | Column, b: str | Column) -> Column:
     """Likeness of two fingerprint columns, 0 to 1."""
 

@@ -10,7 +10,8 @@ A pair of two equal words counts as one common feature, "repeated word",
 because such pairs are too rare one by one to learn from.
 
 Defined results: a NULL text counts as empty; an empty text's score follows from
-the bias alone. Texts are scored whole, whatever their length.
+the bias alone. Repeated rows have equal scores, and an empty table gives an empty
+result. Texts are scored whole, whatever their length.
 """
 
 from __future__ import annotations

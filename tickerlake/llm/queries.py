@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.byte_bpe import default_rank_file, encode_documents
 from tickerlake.llm.conversation_trie import build_trie
+from tickerlake.llm.fingerprints import compare_texts
 from tickerlake.llm.jaccard_join import join_similar
 from tickerlake.llm.license_scan import find_licenses
 from tickerlake.llm.mixing import mix_sources, tempered_weights
@@ -21,6 +22,7 @@ from tickerlake.llm.sharding import shard_rows
 from tickerlake.llm.toxicity import calibrate_thresholds, flag, score_toxicity, train_toxicity
 from tickerlake.llm.url_filter import judge_urls
 from tickerlake.llm.vector_search import search_top_k
+from tickerlake.session import saved
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 QUALITY_LIMIT = 0.7
@@ -59,14 +61,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document, 0 to 1; ``flagged`` applies the threshold of the document's language."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     learned = labels.where(~held_out())
-    model = train_toxicity(documents, learned)
-    rows = documents.select("doc_id", "lang", "text")
-    # The thresholds need labelled texts alone, so only these are scored twice.
-    known = rows.join(learned.select("doc_id", "toxic"), "doc_id")
-    thresholds = calibrate_thresholds(score_toxicity(known, model), TOXICITY_LIMIT)
-    scored = score_toxicity(rows, model)
+    # Thresholds are set on labelled texts that the network has not seen.
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(5)) == 0
+    model = train_toxicity(documents, learned.where(~unseen))
+    # Every text is scored once; what is joined afterwards are scores.
+    scored = saved(score_toxicity(documents.select("doc_id", "lang", "text"), model), "toxicity")
+    known = scored.join(learned.where(unseen).select("doc_id", "toxic"), "doc_id")
     predicted = (F.col("score") >= TOXICITY_LIMIT).cast("int").alias("predicted")
-    return flag(scored, thresholds, TOXICITY_LIMIT).select("doc_id", held_out().alias("held_out"), "score", predicted, "flagged")
+    flagged = flag(scored, calibrate_thresholds(known, TOXICITY_LIMIT), TOXICITY_LIMIT)
+    return flagged.select("doc_id", held_out().alias("held_out"), "score", predicted, "flagged")
+
+
+def edited_likeness(rows: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and its ``edited`` form, and how like the text this form and the ``next`` text are."""
+    rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    found = compare_texts(rows, "text", ["edited", "next"])
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256",
+        F.col("text_fingerprint").alias("fingerprint"), "edited_fingerprint",
+        F.col("edited_likeness").alias("near_edited"), F.col("next_likeness").alias("near_next"),
+    )
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 def add_score(
     documents: DataFrame, score: Callable[[str], float], text_column: str, name: str, keep_text: bool
 ) -> DataFrame:
-    """All columns of ``documents`` and ``score(text)`` as ``name``; a NULL text scores as an empty one."""
+    """All columns of ``documents`` and ``score(text)`` as ``name``; a NULL text scores as an empty one.
+
+    A column of ``documents`` with this name is replaced.
+    """
     position = documents.columns.index(text_column)
-    rest = [i for i in range(len(documents.columns)) if keep_text or i != position]
+    rest = [i for i, column in enumerate(documents.columns) if column != name and (keep_text or i != position)]
     schema = StructType([*(documents.schema.fields[i] for i in rest), StructField(name, DoubleType())])
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

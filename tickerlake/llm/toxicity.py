@@ -14,7 +14,8 @@ The score never sees the language. ``calibrate_thresholds`` then finds, for each
 language, the score from which a text is flagged.
 
 Defined results: a NULL text counts as empty and scores like a text without any
-known word. Texts are scored whole, whatever their length.
+known word. Repeated rows have equal scores, and an empty table gives an empty result.
+Texts are scored whole, whatever their length.
 """
 
 from __future__ import annotations
@@ -48,11 +49,11 @@ class ToxicityModel:
 
     def score(self, words: np.ndarray) -> float:
         """Probability that the text with these word hashes is toxic."""
-        at = self.slots[buckets(words, BITS)]
+        at = _padded(self.slots[buckets(words, BITS)])
         pooled = np.zeros_like(self.biases)
-        for start in range(0, max(1, len(at)), PIECE):
-            piece = _padded(at[start : start + PIECE + max(WIDTHS) - 1])
-            pooled = np.maximum(pooled, self._strongest(piece))
+        overlap = max(WIDTHS) - 1
+        for start in range(0, len(at) - overlap, PIECE):
+            pooled = np.maximum(pooled, self._strongest(at[start : start + PIECE + overlap]))
         return float(_logistic(pooled.ravel() @ self.output + self.output_bias))
 
     def _strongest(self, at: np.ndarray) -> np.ndarray:
