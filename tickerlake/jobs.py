@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.plans import analytics, commentary, dashboard, ingest, model, quality, refresh
+from tickerlake.plans import analytics, checks, commentary, dashboard, deliveries, ingest, model, quality, refresh
 from tickerlake.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tickerlake.session import new_work_dir, saved
 from tickerlake.sources import files
@@ -172,6 +172,14 @@ def top_movers_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_movers_by_date(_daily(spark, folder), TOP_MOVERS_K)
 
 
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_candles(_raw(spark, folder))
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.market_index(_daily(spark, folder).select(*FACT_COLUMNS))
+
+
 def market_cap_share_by_coin(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.market_cap_share_by_coin(_daily(spark, folder))
 
@@ -302,6 +310,29 @@ def resent_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.resent_loads(files.read_snapshot_lines(spark, folder))
 
 
+def reported_change_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.reported_change_check(_raw(spark, folder))
+
+
+def restated_coin_days(spark: SparkSession, folder: str) -> DataFrame:
+    _prepare(spark)
+    return checks.restated_coin_days(ingest.response_rows(files.read_market_responses(spark, folder)))
+
+
+def model_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes the saved model from the landed snapshots and checks it."""
+    wh = new_warehouse(spark, "checks")
+    refresh.refresh_model(wh, _raw(spark, folder))
+    return checks.model_quality_checks(wh)
+
+
+def repair_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the landed snapshots as a raw table, removes its doubled rows and reports what that changed."""
+    wh = new_warehouse(spark, "repair")
+    refresh.append_snapshots(wh, _raw(spark, folder))
+    return checks.repair_raw_history(wh)
+
+
 # -- ingestion ---------------------------------------------------------------------
 
 
@@ -350,6 +381,14 @@ def load_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.raw_table(wh)
 
 
+def load_deliveries_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all landed responses and load files into a fresh raw table, each once, and returns the log."""
+    _prepare(spark)
+    wh = new_warehouse(spark, "deliveries")
+    deliveries.load_deliveries(wh, files.read_market_responses(spark, folder), files.read_snapshot_lines(spark, folder))
+    return wh.read(deliveries.DELIVERIES_TABLE).select(*deliveries.LOG_COLUMNS)
+
+
 def export_snapshots_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the raw table as NDJSON text files and returns the written lines."""
     raw = _raw(spark, folder)

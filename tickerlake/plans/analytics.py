@@ -12,11 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import utc_date
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.scd2 import scd2
 from tickerlake.operators.topk import top_k_per_group
 from tickerlake.plans.dashboard import total_market_cap_daily
 from tickerlake.plans.model import latest_full_date, rank_movements
+from tickerlake.schemas import TIE_BREAK_COLUMNS
 
 # A rank version: its first date, its rank and the rank of the version before it.
 VERSION_TYPE = "struct<since:date,rank:bigint,previous_rank:bigint>"
@@ -186,6 +188,43 @@ def market_cap_share_by_coin(fct: DataFrame) -> DataFrame:
     )
 
 
+def price_candles(raw: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing price of each coin and UTC date, over all snapshots that have a price.
+
+    Of rows that share the first or the last fetch time, the daily fact's tie rule picks one, so the
+    closing price is the fact's. All parts are aggregates that combine map-side.
+    """
+    priced = raw.where(F.col("coin_id").isNotNull() & nan_to_null("price_usd").isNotNull())
+    # The first row is the last one on a clock that runs backwards.
+    backwards = F.struct((-F.unix_micros("fetched_at")).alias("t"), *TIE_BREAK_COLUMNS)
+    return priced.groupBy("coin_id", utc_date("fetched_at").alias("full_date")).agg(
+        F.max(backwards)["price_usd"].alias("open_price"),
+        F.max("price_usd").alias("high_price"),
+        F.min("price_usd").alias("low_price"),
+        F.max(F.struct("fetched_at", *TIE_BREAK_COLUMNS))["price_usd"].alias("close_price"),
+        F.countDistinct("fetched_at").alias("fetches"),
+    )
+
+
+def market_index(fct: DataFrame) -> DataFrame:
+    """Level of the whole market on each date, 100 on the first: total growth of the coins, weighted by market cap.
+
+    A coin counts from its last usable date to the next, whatever lies between, so that coins which
+    join, vanish or skip days don't move the index.
+    """
+    fits = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("price_usd", "market_cap")]
+    usable = fct.where(F.col("coin_id").isNotNull() & fits[0] & fits[1]).select("coin_id", "full_date", "price_usd", "market_cap")
+    before = F.lag(F.struct("price_usd", "market_cap")).over(Window.partitionBy("coin_id").orderBy("full_date"))
+    pairs = usable.withColumn("before", before).where(F.col("before").isNotNull())
+    cap = F.col("before.market_cap")
+    growth = F.sum(cap * F.col("price_usd") / F.col("before.price_usd")) / F.sum(cap)
+    growth = pairs.groupBy("full_date").agg(F.count(F.lit(1)).alias("coins"), growth.alias("growth"))
+    dates = fct.where(F.col("full_date").isNotNull()).select("full_date").distinct().join(growth, "full_date", "left")
+    # One row for each calendar date, so one task can multiply them up.
+    level = F.product(F.coalesce("growth", F.lit(1.0))).over(Window.orderBy("full_date"))
+    return dates.select("full_date", F.coalesce("coins", F.lit(0)).alias("coins"), (100 * level).alias("index_level"))
+
+
 def distinct_coins_per_date_approx(raw_dated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct coins per snapshot date.
 

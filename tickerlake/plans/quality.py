@@ -136,20 +136,24 @@ def late_landings(responses: DataFrame, threshold_seconds: float = 3600.0) -> Da
     ).where(F.col("delay_seconds") > threshold_seconds)
 
 
-def resent_loads(lines: DataFrame) -> DataFrame:
-    """Loads that repeat an earlier load line for line, with the original's id.
+def load_fingerprints(lines: DataFrame) -> DataFrame:
+    """Line count and two independent 64-bit hash sums over the (line_no, line) pairs of each load.
 
-    Each load gets an order-free fingerprint (line count plus two independent
-    64-bit hash sums over its (line_no, line) pairs), aggregated map-side so
-    no load is ever gathered. Candidates are then confirmed exactly by
-    joining their lines to the candidate original's lines.
+    The sums do not depend on order and are aggregated map-side, so no load is ever gathered.
     """
     pair = [F.col("line_no"), F.col("line")]
     h1 = F.xxhash64(*pair).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second"), *pair).cast("decimal(38,0)")
-    prints = lines.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
-    )
+    return lines.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+
+
+def resent_loads(lines: DataFrame) -> DataFrame:
+    """Loads that repeat an earlier load line for line, with the original's id.
+
+    Loads with equal fingerprints are candidates. They are then confirmed exactly by
+    joining their lines to the candidate original's lines.
+    """
+    prints = load_fingerprints(lines)
     first = prints.groupBy("n", "h1", "h2").agg(F.min("load_id").alias("original_load_id"))
     candidates = prints.join(first, ["n", "h1", "h2"]).where(F.col("load_id") != F.col("original_load_id"))
     left = lines.join(candidates.select("load_id", "original_load_id", "n"), "load_id")

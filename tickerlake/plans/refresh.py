@@ -1,7 +1,7 @@
 """Jobs that write the model: full refresh, ingest, incremental merges, backfill.
 
 Tables live in a ``Warehouse``. The raw table is partitioned by
-``snapshot_date`` and load, and the fact by ``full_date``, so date slices prune
+``snapshot_date`` and the fact by ``full_date``, so date slices prune
 partitions and an incremental merge rewrites only the dates it touches.
 """
 
@@ -25,6 +25,9 @@ from tickerlake.sources.tables import Warehouse
 
 RAW_TABLE = "raw_snapshots"
 LOADS_TABLE = "loads"
+STARTED_TABLE = "loads_started"
+# Small files of the list of loads that are merged into one.
+LEDGER_FILES = 500
 MODEL_OBJECTS = ["dim_coin", "dim_date", "fct_prices", "dim_coin_history", "vw_daily_summary"]
 
 
@@ -33,19 +36,71 @@ def raw_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(RAW_TABLE).select(*RAW_COLUMNS)
 
 
+def _note(warehouse: Warehouse, table: str, load_id: str, rows: int | None = None) -> None:
+    entry = warehouse.spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(rows).cast("long").alias("rows_appended"))
+    warehouse.append(entry, table)
+    notes = warehouse.read(table)
+    if len(notes.inputFiles()) > LEDGER_FILES:
+        warehouse.replace(notes.coalesce(1), table)
+
+
+def _noted(warehouse: Warehouse, table: str, load_id: str) -> tuple | None:
+    if not warehouse.exists(table):
+        return None
+    return warehouse.read(table).where(F.col("load_id") == load_id).select("rows_appended").first()
+
+
+def append_load(warehouse: Warehouse, load_id: str | None, tables: dict[str, DataFrame]) -> int:
+    """Appends rows to several tables once, as one named load; returns the rows of the first table.
+
+    The load is noted in ``loads_started`` before the first write and in ``loads`` after the last. A load
+    that is in ``loads`` is skipped. One that only started is repeated in place of what it left behind: its
+    rows carry its name in ``loaded_by``. It must then hold all rows that it held before. A load without a
+    name can't be repeated and takes a new one. Rows with a ``snapshot_date`` are partitioned by it.
+    """
+    again = False
+    if load_id is None:
+        load_id = uuid.uuid4().hex
+    else:
+        done = _noted(warehouse, LOADS_TABLE, load_id)
+        if done:
+            return done[0]
+        again = _noted(warehouse, STARTED_TABLE, load_id) is not None
+        if not again:
+            _note(warehouse, STARTED_TABLE, load_id)
+    counts = []
+    for table, rows in tables.items():
+        rows = rows.withColumn("loaded_by", F.lit(load_id))
+        by_date = "snapshot_date" in rows.columns
+        if by_date:
+            # Rows are gathered by date, and Spark splits large dates: a backlog leaves no file per task and date.
+            rows = rows.hint("rebalance", "snapshot_date")
+        if again and warehouse.exists(table):
+            rows = saved(rows, "repeated-load")
+            counts.append(rows.count())
+            others = warehouse.read(table).where(F.col("loaded_by") != load_id)
+            if by_date:
+                others = others.join(rows.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
+                warehouse.overwrite_partitions(others.unionByName(rows), table)
+            else:
+                warehouse.replace(others.unionByName(rows), table)
+        else:
+            counts.append(warehouse.append(rows, table, ["snapshot_date"] if by_date else []))
+    _note(warehouse, LOADS_TABLE, load_id, counts[0])
+    return counts[0]
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """The raw columns and the UTC date that the raw table is partitioned by."""
+    return rows.select(*RAW_COLUMNS, utc_date("fetched_at").alias("snapshot_date"))
+
+
 def append_snapshots(warehouse: Warehouse, rows: DataFrame, load_id: str | None = None) -> int:
     """Appends raw rows (no deduplication) and records their number in ``loads``; returns that number.
 
-    The table is partitioned by UTC snapshot date and load. A load that is repeated under its
-    ``load_id`` after a failure replaces its own rows. Rows are gathered by date, and Spark splits
-    large dates, so a backlog of many dates does not leave a file per task and date.
+    The table is partitioned by UTC snapshot date. A load repeated under its ``load_id`` adds nothing.
     """
-    load_id = load_id or uuid.uuid4().hex
-    dated = rows.select(*RAW_COLUMNS, utc_date("fetched_at").alias("snapshot_date"), F.lit(load_id).alias("load_id"))
-    count = warehouse.put(dated.hint("rebalance", "snapshot_date"), RAW_TABLE, ["snapshot_date", "load_id"])
-    report = warehouse.spark.range(1).select(F.lit(count).cast("long").alias("rows_appended"), F.lit(load_id).alias("load_id"))
-    warehouse.put(report, LOADS_TABLE, ["load_id"])
-    return count
+    return append_load(warehouse, load_id, {RAW_TABLE: dated(rows)})
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame, load_id: str | None = None) -> int:
@@ -53,17 +108,13 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame, load_id: str |
 
     Bodies are parsed and validated once for both writes; the classified
     batch is kept (memory, spilling to disk) only for the duration of the run.
-    Repeating a ``load_id`` replaces what its earlier attempt wrote.
+    Repeating a ``load_id`` adds nothing.
     """
-    load_id = load_id or uuid.uuid4().hex
     classified = classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected = classified.where(F.col("reason").isNotNull()).select(
-            "response_id", "landed_at", "http_status", "reason", F.lit(load_id).alias("load_id")
-        )
-        warehouse.put(rejected, "rejected_responses", ["load_id"])
-        rows = response_rows(responses, classified).select(*RAW_COLUMNS)
-        return append_snapshots(warehouse, rows, load_id)
+        rejected = classified.where(F.col("reason").isNotNull()).select("response_id", "landed_at", "http_status", "reason")
+        rows = response_rows(responses, classified)
+        return append_load(warehouse, load_id, {RAW_TABLE: dated(rows), "rejected_responses": rejected})
     finally:
         classified.unpersist()
 
@@ -73,15 +124,15 @@ def save_fact(warehouse: Warehouse, fct: DataFrame) -> int:
     return warehouse.replace(fct.hint("rebalance", "full_date"), "fct_prices", partition_by=["full_date"])
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame) -> int:
+def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> int:
     """Appends every valid load's rows and records failed loads; returns rows appended.
 
-    Lines are parsed and checked once for both writes.
+    Lines are parsed and checked once for both writes. Repeating a ``load_id`` adds nothing.
     """
     checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.append(rejected_loads(lines, checked), "rejected_loads")
-        return append_snapshots(warehouse, load_snapshot_lines(lines, checked))
+        rows = dated(load_snapshot_lines(lines, checked))
+        return append_load(warehouse, load_id, {RAW_TABLE: rows, "rejected_loads": rejected_loads(lines, checked)})
     finally:
         checked.unpersist()
 

@@ -11,14 +11,16 @@
   versions.
 
 Micro-batches are written through ``foreachBatch``. Every write replaces
-what the same batch would produce (a load per batch id, or the partitions
+what the same batch would produce (a load for each batch id, or the partitions
 the batch touches recomputed from state that already includes the batch), so
 replays after a failure are harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import utc_date
@@ -44,17 +46,22 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made the checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def ingest_responses_stream(
-    responses: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True, name: str = "stream"
+    responses: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True
 ):
     """Appends rows of accepted responses to the raw table and records rejected ones.
 
-    Each micro-batch is a load named after the stream and the batch, so a replayed batch
-    replaces its earlier rows. Streams that share a warehouse need different names.
+    Each micro-batch is a load named after the stream's id and the batch, so a replayed batch adds
+    nothing. The id is kept in the checkpoint: with a new checkpoint, no earlier load is taken for a new one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ingest_responses(warehouse, batch, f"{name}-{batch_id}")
+        ingest_responses(warehouse, batch, f"stream-{_stream_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
     return _run(responses.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -112,10 +119,7 @@ def total_market_cap_stream(snapshots: DataFrame, warehouse: Warehouse, checkpoi
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("total_market_cap", "snapshot_date")
-        if not warehouse.exists(TOTALS_TABLE):
-            warehouse.replace(rows, TOTALS_TABLE, partition_by=["snapshot_date"])
-        else:
-            warehouse.overwrite_partitions(rows, TOTALS_TABLE)
+        warehouse.put(rows, TOTALS_TABLE, ["snapshot_date"])
 
     query = totals.writeStream.outputMode("update").foreachBatch(write)
     return _run(query, checkpoint, available_now)
