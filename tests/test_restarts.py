@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.fixtures import golden, raw_frame, row, ts
-from tickerlake.plans import checks, deliveries, refresh
+from tickerlake.plans import checks, deliveries, refresh, upkeep
 from tickerlake.schemas import MARKET_RESPONSES_SCHEMA, SNAPSHOT_LINES_SCHEMA
 from tickerlake.sources.tables import Warehouse
 from tickerlake.streaming import jobs as streaming
@@ -134,11 +134,11 @@ def test_repair_rewrites_only_dates_with_copies(spark, scratch_dir):
     refresh.append_snapshots(warehouse, raw_frame(spark, [*rows, rows[0], rows[1], rows[0]]))
     files = lambda: set(warehouse.read("raw_snapshots").inputFiles())
     before = files()
-    report = sorted(tuple(r)[1:] for r in checks.repair_raw_history(warehouse).collect())
+    report = sorted(tuple(r)[1:] for r in upkeep.repair_raw_history(warehouse).collect())
     assert report == [(1, 1, 7.0, 7.0), (5, 2, 15.0, 5.0)]
     after = files()
     assert len(before & after) == 1 and refresh.raw_table(warehouse).count() == 3
-    assert all(r["rows_before"] == r["rows_after"] for r in checks.repair_raw_history(warehouse).collect()) and files() == after
+    assert all(r["rows_before"] == r["rows_after"] for r in upkeep.repair_raw_history(warehouse).collect()) and files() == after
 
 
 def test_model_checks_count_planted_faults(spark, scratch_dir):

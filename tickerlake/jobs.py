@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.plans import analytics, checks, commentary, dashboard, deliveries, ingest, model, quality, refresh
+from tickerlake.plans import analytics, checks, commentary, dashboard, deliveries, ingest, model, periods, quality, refresh, upkeep
 from tickerlake.schemas import FACT_COLUMNS, RAW_COLUMNS
 from tickerlake.session import new_work_dir, saved
 from tickerlake.sources import files
@@ -30,6 +30,7 @@ PER_PAGE = 100
 PAGE = 1
 LATE_THRESHOLD_SECONDS = 3600.0
 TOP_MOVERS_K = 5
+KEEP_DAYS = 90
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -180,6 +181,22 @@ def market_index(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.market_index(_daily(spark, folder).select(*FACT_COLUMNS))
 
 
+def unusual_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unusual_moves(model.fct_prices(_raw(spark, folder)))
+
+
+def coin_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    fct = _daily(spark, folder).select(*FACT_COLUMNS)
+    return analytics.coin_risk_report(fct, analytics.market_index(fct))
+
+
+def market_report_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves a summary of each date, then reports by week and month from the summaries."""
+    wh = new_warehouse(spark, "periods")
+    periods.refresh_summaries(wh, _daily(spark, folder).select(*FACT_COLUMNS))
+    return periods.market_report_by_period(wh)
+
+
 def market_cap_share_by_coin(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.market_cap_share_by_coin(_daily(spark, folder))
 
@@ -330,7 +347,23 @@ def repair_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the landed snapshots as a raw table, removes its doubled rows and reports what that changed."""
     wh = new_warehouse(spark, "repair")
     refresh.append_snapshots(wh, _raw(spark, folder))
-    return checks.repair_raw_history(wh)
+    return upkeep.repair_raw_history(wh)
+
+
+def thin_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the landed snapshots as a raw table, thins its old dates and returns what stays."""
+    wh = new_warehouse(spark, "thin")
+    refresh.append_snapshots(wh, _raw(spark, folder))
+    upkeep.thin_raw_history(wh, KEEP_DAYS)
+    return refresh.raw_table(wh)
+
+
+def backfill_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the landed snapshots as a raw table, fills missing days from both feeds and returns the added rows."""
+    wh = new_warehouse(spark, "missing-days")
+    refresh.append_snapshots(wh, _raw(spark, folder))
+    name = upkeep.backfill_missing_days(wh, files.read_market_responses(spark, folder), files.read_snapshot_lines(spark, folder))
+    return wh.read(refresh.RAW_TABLE).where(F.col("loaded_by") == name).select(*RAW_COLUMNS)
 
 
 # -- ingestion ---------------------------------------------------------------------

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.dates import utc_date
@@ -206,14 +206,18 @@ def price_candles(raw: DataFrame) -> DataFrame:
     )
 
 
+def _usable(c: str) -> Column:
+    return (F.col(c) > 0) & (F.col(c) < float("inf"))
+
+
 def market_index(fct: DataFrame) -> DataFrame:
     """Level of the whole market on each date, 100 on the first: total growth of the coins, weighted by market cap.
 
     A coin counts from its last usable date to the next, whatever lies between, so that coins which
     join, vanish or skip days don't move the index.
     """
-    fits = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("price_usd", "market_cap")]
-    usable = fct.where(F.col("coin_id").isNotNull() & fits[0] & fits[1]).select("coin_id", "full_date", "price_usd", "market_cap")
+    usable = fct.where(F.col("coin_id").isNotNull() & _usable("price_usd") & _usable("market_cap"))
+    usable = usable.select("coin_id", "full_date", "price_usd", "market_cap")
     before = F.lag(F.struct("price_usd", "market_cap")).over(Window.partitionBy("coin_id").orderBy("full_date"))
     pairs = usable.withColumn("before", before).where(F.col("before").isNotNull())
     cap = F.col("before.market_cap")
@@ -225,6 +229,47 @@ def market_index(fct: DataFrame) -> DataFrame:
     return dates.select("full_date", F.coalesce("coins", F.lit(0)).alias("coins"), (100 * level).alias("index_level"))
 
 
+def _price_changes(fct: DataFrame) -> DataFrame:
+    """Each coin's usable prices with ``change``, in percent since its usable price before, however old."""
+    prices = fct.where(F.col("coin_id").isNotNull() & _usable("price_usd")).select("coin_id", "full_date", "price_usd")
+    before = F.lag("price_usd").over(Window.partitionBy("coin_id").orderBy("full_date"))
+    return prices.withColumn("change", (F.col("price_usd") / before - 1) * 100)
+
+
+def unusual_moves(fct: DataFrame, window: int = 30, factor: float = 3.0) -> DataFrame:
+    """Days on which a price moved more than ``factor`` times as much as the coin's last ``window`` changes did.
+
+    ``typical_change`` is the root of these changes' mean square. Coins with fewer changes are left out.
+    """
+    last = Window.partitionBy("coin_id").orderBy("full_date").rowsBetween(-window, -1)
+    moves = _price_changes(fct).withColumns(
+        {"typical_change": F.sqrt(F.avg(F.col("change") * F.col("change")).over(last)), "n": F.count("change").over(last)}
+    )
+    return moves.where((F.col("n") == window) & (F.abs("change") > factor * F.col("typical_change"))).drop("n")
+
+
+def coin_risk_report(fct: DataFrame, index: DataFrame, least_changes: int = 30) -> DataFrame:
+    """Per coin: how much its price swings, how it follows the market and its worst fall from an earlier high.
+
+    ``index`` is the ``market_index`` of the same fact. ``market_beta`` relates the coin's changes to the market's
+    between the same dates.
+    """
+    order = Window.partitionBy("coin_id").orderBy("full_date")
+    # The index has one row for each calendar date.
+    rows = _price_changes(fct).join(F.broadcast(index.select("full_date", "index_level")), "full_date")
+    market = (F.col("index_level") / F.lag("index_level").over(order) - 1) * 100
+    high = F.max("price_usd").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    rows = rows.withColumns({"market": market, "fall": (1 - F.col("price_usd") / high) * 100})
+    spread = F.var_samp("market")
+    enough = F.count("change") >= least_changes
+    return rows.groupBy("coin_id").agg(
+        F.count("change").alias("changes"),
+        F.when(enough, F.stddev_samp("change")).alias("volatility"),
+        F.when(enough & (spread > 0), F.covar_samp("change", "market") / spread).alias("market_beta"),
+        F.max("fall").alias("worst_fall"),
+    )
+
+
 def distinct_coins_per_date_approx(raw_dated: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct coins per snapshot date.
 

@@ -1,4 +1,4 @@
-"""Checks of reported values and of the saved model, and repair of the raw table."""
+"""Checks of reported values, published values and the saved model."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import day_start, utc_date
 from tickerlake.functions.values import nan_to_null, null_safe_equal_rows
 from tickerlake.operators.asof import as_of_join
-from tickerlake.plans.refresh import RAW_TABLE
-from tickerlake.schemas import RAW_COLUMNS, TIE_BREAK_COLUMNS
-from tickerlake.session import saved
+from tickerlake.schemas import TIE_BREAK_COLUMNS
 from tickerlake.sources.tables import Warehouse
 
 
@@ -96,26 +94,3 @@ def model_quality_checks(warehouse: Warehouse) -> DataFrame:
         counted = violations.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
         out = counted if out is None else out.union(counted)
     return out
-
-
-def repair_raw_history(warehouse: Warehouse) -> DataFrame:
-    """Keeps one of each set of equal rows in the raw table; returns what that changed, for each date.
-
-    Only dates that hold copies are rewritten, so a second run rewrites nothing. Rows are equal if they agree
-    in all nine columns, with NULL equal to NULL and NaN to NaN.
-    """
-    raw = warehouse.read(RAW_TABLE)
-    cap = nan_to_null("market_cap")
-    rows = raw.groupBy("snapshot_date", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    report = rows.groupBy("snapshot_date").agg(
-        F.sum("n").alias("rows_before"),
-        F.count(F.lit(1)).alias("rows_after"),
-        F.coalesce(F.sum(cap * F.col("n")), F.lit(0.0)).alias("market_cap_before"),
-        F.coalesce(F.sum(cap), F.lit(0.0)).alias("market_cap_after"),
-    )
-    report = saved(report, "repair-report")
-    doubled = report.where("rows_before > rows_after").select("snapshot_date")
-    if not doubled.isEmpty():
-        touched = raw.join(doubled, "snapshot_date", "left_semi")
-        warehouse.overwrite_partitions(touched.dropDuplicates(["snapshot_date", *RAW_COLUMNS]), RAW_TABLE)
-    return report

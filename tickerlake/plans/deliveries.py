@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.plans.ingest import check_lines, classify_responses, load_snapshot_lines, response_rows
 from tickerlake.plans.quality import load_fingerprints
-from tickerlake.plans.refresh import LOADS_TABLE, RAW_TABLE, append_load, dated
+from tickerlake.plans.refresh import RAW_TABLE, append_load, dated, next_load
 from tickerlake.schemas import RAW_COLUMNS
 from tickerlake.session import saved
 from tickerlake.sources.tables import Warehouse
@@ -88,10 +88,7 @@ def load_deliveries(warehouse: Warehouse, responses: DataFrame, lines: DataFrame
     Both feeds may still hold what earlier runs have loaded. After a stop, even between writing rows and log,
     the next run completes the load that was under way; the feeds must still hold its deliveries.
     """
-    done = 0
-    if warehouse.exists(LOADS_TABLE):
-        done = warehouse.read(LOADS_TABLE).where(F.col("load_id").startswith("deliveries-")).count()
-    name = f"deliveries-{done}"
+    name = next_load(warehouse, "deliveries")
     log = None
     if warehouse.exists(DELIVERIES_TABLE):
         log = warehouse.read(DELIVERIES_TABLE).where(F.col("loaded_by") != name)

@@ -90,6 +90,14 @@ def append_load(warehouse: Warehouse, load_id: str | None, tables: dict[str, Dat
     return counts[0]
 
 
+def next_load(warehouse: Warehouse, kind: str) -> str:
+    """A name for the next load of this kind. It stays the same until that load is complete."""
+    done = 0
+    if warehouse.exists(LOADS_TABLE):
+        done = warehouse.read(LOADS_TABLE).where(F.col("load_id").startswith(f"{kind}-")).count()
+    return f"{kind}-{done}"
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """The raw columns and the UTC date that the raw table is partitioned by."""
     return rows.select(*RAW_COLUMNS, utc_date("fetched_at").alias("snapshot_date"))
