@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tickerlake.llm import quality, toxicity
+from tickerlake.llm import labelled, quality, toxicity
 from tickerlake.llm.word_hashes import word_hashes
 
 
@@ -89,3 +89,13 @@ def test_models_without_labels(spark):
     none = rows.limit(0)
     for train in (quality.train_quality, toxicity.train_toxicity):
         assert 0 <= train(rows, none).score(word_hashes("some words")) <= 1
+
+
+def test_samples_are_bounded_by_bytes(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, "some words here now") for i in range(50)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    every, _ = labelled.collect_sample(documents, marks, "quality", 1000)
+    assert len(every) == 50
+    monkeypatch.setattr(labelled, "MAX_BYTES", 10 * every[0].nbytes)
+    texts, found = labelled.collect_sample(documents, marks, "quality", 1000)
+    assert len(texts) == len(found) == 10

@@ -61,3 +61,36 @@ def test_rows_and_redaction(spark):
     assert texts[7].startswith("Call [PHONE] or write [EMAIL] today 1807. Again: [PHONE], 1807")
     empty = documents.limit(0)
     assert pd_.find_personal_data(empty, pd_.fit_field(empty)).count() == 0
+
+
+def made_number(rng, valid):
+    """Sixteen made-up digits with dashes that pass or fail the check of card numbers."""
+    while True:
+        digits = "".join(rng.choices("0123456789", k=16))
+        if pd_.passes_luhn(digits) == valid:
+            return "-".join(digits[i : i + 4] for i in range(0, 16, 4))
+
+
+def test_mistyped_cards_are_found_and_references_left_alone(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        card, reference = made_number(rng, True), made_number(rng, False)
+        rows.append((i, f"Paid with {card} for {reference} . Card: {card} and reference: {reference}"))
+    field = pd_.fit_field(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = wrong = 0
+    for _ in range(200):
+        card, reference = made_number(rng, True), made_number(rng, False)
+        place = rng.choice([i for i in range(19) if card[i] != "-"])
+        typo = card[:place] + str((int(card[place]) + 1) % 10) + card[place + 1 :]
+        text = f"Paid with {card} today. " + "word " * 30 + f"Reference {reference} of 2001. Card again: {typo} please."
+        more = [text[a:b] for _, a, b in field.more_spans(text, pd_.pattern_spans(text))]
+        found += typo in more
+        wrong += len(set(more) - {typo})
+    assert found == 200 and wrong == 0
+
+
+def test_shapes_and_similar_tokens():
+    assert pd_.shape("+1-555-0123x") == "+9-999-9999a" and pd_.shape("1." * 30 + "a") != pd_.shape("1." * 30 + "1")
+    tokens = pd_.tokens_of("12345678 x 12345679 y 87654321 z 123 123 02345678", [])
+    assert sorted(map(tuple, tokens.repeats.tolist())) == [(0, 1), (0, 5)]

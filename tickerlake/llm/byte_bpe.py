@@ -84,13 +84,16 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 class ByteBpe(dict):
     """Encodes and decodes texts. As a dict it remembers the ids of pre-tokens, packed as unsigned 32-bit integers."""
 
-    def __init__(self, tokens: list[bytes], model: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
-        self._tokens = tokens
-        self._whole = {token: struct.pack("<I", rank) for rank, token in enumerate(tokens)}
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(pattern).findall
         self._char = dict(enumerate(byte_characters()))
+        byte = {ord(char): b for b, char in self._char.items()}
+        # The last piece is the unknown one, which no text needs.
+        pieces = self._pieces.id_to_piece(list(range(self._pieces.get_piece_size() - 1)))
+        self._tokens = [piece.translate(byte).encode("latin-1") for piece in pieces]
+        self._whole = {token: struct.pack("<I", rank) for rank, token in enumerate(self._tokens)}
 
     def __missing__(self, pre_token: str) -> bytes:
         raw = pre_token.encode()
@@ -131,13 +134,12 @@ def encode_documents(
     ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, with ``keep_ids``, ``token_ids``: the
     ids as little-endian unsigned 32-bit integers. One row comes back for each row, repeated or not.
     """
-    tokens = load_tokens(rank_file)
-    shared = documents.sparkSession.sparkContext.broadcast((tokens, sentencepiece_model(tokens)))
+    shared = documents.sparkSession.sparkContext.broadcast(sentencepiece_model(load_tokens(rank_file)))
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(*shared.value, pattern)
+        bpe = ByteBpe(shared.value, pattern)
         for batch in batches:
             counts, digests, decoded, kept = [], [], [], []
             for text in batch.column(1):

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.word_hashes import word_hashes
+from tickerlake.session import saved
 
+# Bytes of word hashes that a sample holds at most, eight for each word.
+MAX_BYTES = 1 << 29
 # Range of the hash that picks the sample.
 SLOTS = 1 << 30
 
@@ -22,6 +25,7 @@ def collect_sample(
 
     Rows whose id or label is NULL are left out. With no more labelled rows than ``max_texts``,
     all are taken; otherwise a hash of the id picks them, so every run fits the same texts.
+    The sample ends before the text with which it would hold more than ``MAX_BYTES``.
     """
     marks = labels.where(F.col(label_column).isin(0, 1) & F.col("doc_id").isNotNull())
     marks = marks.groupBy("doc_id").agg(F.max(label_column).alias("mark"))
@@ -42,6 +46,13 @@ def collect_sample(
     found = rows.select("slot", F.col("mark").cast("int").alias("mark"), "text").mapInArrow(
         hashed, "slot long, mark int, words binary"
     )
+    found = saved(found, "sample")
+    sizes = found.select("slot", F.length("words").alias("size")).toArrow()
+    slots = sizes["slot"].to_numpy()
+    order = np.argsort(slots, kind="stable")
+    beyond = order[np.cumsum(sizes["size"].to_numpy()[order], dtype=np.int64) > MAX_BYTES]
+    if len(beyond):
+        found = found.where(F.col("slot") < int(slots[beyond[0]]))
     table = found.toArrow()
     order = np.lexsort((table["mark"].to_numpy(), table["slot"].to_numpy()))
     # The arrays share the table's memory.

@@ -7,7 +7,9 @@ with a digit or ``@`` finds these. Its factors are
 
 - the token's shape (``555-0123`` is ``999-9999``),
 - neighbouring tokens,
-- skip edges between tokens with the same letters and digits, however far apart.
+- skip edges between tokens with the same letters and digits, however far apart, and between
+  similar ones: those of 8 to 64 letters and digits that differ in one from the last token which shares
+  one of their halves. Tokens of up to three letters and digits have no skip edges, as they repeat by chance.
 
 What the patterns found is fixed, and loopy message passing carries it along the
 edges, so that a repeated number has one label throughout a document. Each
@@ -21,6 +23,7 @@ linear in the text's length. Repeated rows each get their row.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -44,6 +47,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++")
 NOT_ALNUM = re.compile(r"[\W_]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+DIGIT = re.compile(r"[0-9]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -91,8 +96,14 @@ def in_order(spans: Iterable[Span]) -> list[Span]:
 
 
 def shape(token: str) -> str:
-    """The token with 9 for digits and a for letters, up to 24 characters."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token[:24]))
+    """The token with 9 for each digit and a for each run of letters; a digest where that is long."""
+    found = LETTERS.sub("a", DIGIT.sub("9", token))
+    return found if len(found) <= 40 else hashlib.md5(found.encode("utf-8", "surrogatepass")).hexdigest()
+
+
+def similar(a: str, b: str) -> bool:
+    """Whether two keys of equal length differ in one character."""
+    return sum(map(str.__ne__, a, b)) == 1
 
 
 @dataclass
@@ -119,6 +130,7 @@ def tokens_of(text: str, spans: Sequence[Span]) -> Tokens:
             labels[i] = labels[i] or KINDS.index(kind) + 1
     neighbours = [(i - 1, i) for i in range(1, len(found)) if text[found[i - 1][1] : found[i][0]].isspace()]
     seen: dict[str, tuple[int, int]] = {}
+    halves: dict[tuple, tuple[int, str]] = {}
     repeats = []
     for i, (start, end) in enumerate(found):
         key = NOT_ALNUM.sub("", text[start:end]).lower()
@@ -127,6 +139,14 @@ def tokens_of(text: str, spans: Sequence[Span]) -> Tokens:
             # An edge to the previous and one to the first occurrence connect all of them closely.
             repeats += [(other, i) for other in {first, last} - {i}]
             seen[key] = (first, i)
+            if first == i and 8 <= len(key) <= 64:
+                # Keys that differ in one character share their first or their second half.
+                half = len(key) // 2
+                for part in ((len(key), key[:half]), (key[half:], len(key))):
+                    other = halves.get(part)
+                    if other and similar(other[1], key):
+                        repeats.append((other[0], i))
+                    halves[part] = (i, key)
     pairs = [np.array(x, int).reshape(-1, 2) for x in (neighbours, repeats)]
     return Tokens(found, [shape(text[a:b]) for a, b in found], labels, *pairs)
 
