@@ -29,7 +29,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates keeps the document with the smallest id. Documents without an id stay."""
+    """Of each class of near duplicates keeps the document with the smallest id.
+
+    Documents without an id stay, as do rows that repeat the kept document's id.
+    """
     others = join_similar(docs).where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
