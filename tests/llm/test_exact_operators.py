@@ -129,3 +129,16 @@ def test_search_equals_brute_force(spark, monkeypatch):
     few = frame.where("vec_id < 3")
     assert vector_search.search_top_k(few, few, k=5).count() == 6
     assert vector_search.search_top_k(few.limit(0), few, k=5).count() == 0
+
+
+def test_search_in_sparse_long_and_zero_vectors():
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-9, 10, (2000, 40)) * 2 ** rng.integers(0, 20, (2000, 40)) * (rng.random((2000, 40)) < 0.2)
+    vectors[::7] = 0
+    ids = rng.permutation(2000)
+    for rows in (vectors, vectors * 0):
+        index = vector_search.ImpactIndex(ids, rows)
+        for query, (found, scores) in enumerate(index.search(rows[:150], 5, ids[:150])):
+            every = rows @ rows[query]
+            best = [i for i in np.lexsort((ids, -every)) if i != query][:5]
+            assert found.tolist() == ids[best].tolist() and scores.tolist() == every[best].tolist()

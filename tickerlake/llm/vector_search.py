@@ -1,13 +1,15 @@
 """Exact top-k inner-product search in impact-ordered postings.
 
 Vectors hold quantised components, ``floor(scale * x)``. A component's size is
-its impact. Within a block of vectors the postings (vector, dimension, value)
-are dealt into segments by descending impact, and queries process one segment
-after the other, score-at-a-time: each segment adds its part to the scores of
-all vectors. What a vector can still gain or lose is bounded by the query's
+its impact. Within a block of vectors every component but zeros is a posting
+(row, value) of its dimension. A segment holds one dimension's postings of one
+impact level, and levels halve: 64 to 127, 32 to 63 and so on. Queries process the
+segments score-at-a-time, from the highest level down: each posting adds to its
+vector's score. What a vector can still gain or lose is bounded by the query's
 length times the length of the vector's unprocessed rest. A query stops once
 these bounds prove that only a few vectors can be among its top k, and those are
-rescored exactly. Without such a proof it goes on to the last segment.
+rescored exactly. Without such a proof it goes on to the last level. Scores are summed
+in single precision, and the bounds allow for the rounding.
 
 Blocks have a bounded number of vectors and of queries. Every block of vectors
 meets every block of queries, and each query's best rows of all blocks are
@@ -33,8 +35,8 @@ BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 2_048
 # Queries scored at once within a task.
 BATCH = 256
-# Shares of a block's postings that lie in the segments up to each.
-SEGMENT_ENDS = (0.5, 0.75, 0.9, 1.0)
+# Postings of a segment at most, so that the scores it adds to fit into a processor's cache.
+SEGMENT = 256
 
 
 class ImpactIndex:
@@ -43,14 +45,23 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        impact = np.abs(self.vectors)
-        limits = np.quantile(impact, [1 - end for end in SEGMENT_ENDS[:-1]]) if impact.size else [0]
-        self.segments, self.rest = [], []
-        above = np.inf
-        for limit in [*limits, -1]:
-            self.segments.append(np.where((impact > limit) & (impact <= above), self.vectors, 0).T.astype(float))
-            self.rest.append(np.sqrt((np.where(impact <= limit, self.vectors, 0).astype(float) ** 2).sum(axis=1)))
-            above = limit
+        dimensions, rows = np.nonzero(self.vectors.T)
+        values = self.vectors[rows, dimensions].astype(float)
+        impact = np.frexp(values)[1]
+        # For each level, its segments and the length of what each vector has below it.
+        self.levels, squares = [], np.zeros(len(ids))
+        for level in np.unique(impact):
+            mine = np.flatnonzero(impact == level)
+            segments = []
+            for part in np.split(mine, np.flatnonzero(np.diff(dimensions[mine])) + 1):
+                for cut in np.split(part, range(SEGMENT, len(part), SEGMENT)):
+                    segments.append((dimensions[cut[0]], rows[cut], values[cut, None].astype(np.float32)))
+            self.levels.append((segments, np.sqrt(squares)))
+            squares = squares + np.bincount(rows[mine], values[mine] ** 2, len(ids))
+        # A block of zeros has no postings, and all its scores are 0.
+        self.levels = self.levels[::-1] or [([], squares)]
+        # Each of the sum's terms is rounded by less than this share of the vector's length.
+        self.rounding = np.sqrt(squares) * (self.vectors.shape[1] + 8) * np.finfo(np.float32).eps
 
     def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, ids and scores of its ``k`` best vectors but those whose id is its ``own``, best first."""
@@ -58,26 +69,29 @@ class ImpactIndex:
         few = max(4 * k, len(self.ids) // 32)
         for start in range(0, len(queries), BATCH):
             open_ = np.arange(start, min(start + BATCH, len(queries)))
-            scores = np.zeros((len(open_), len(self.ids)))
-            for number, (segment, rest) in enumerate(zip(self.segments, self.rest), 1):
-                scores += queries[open_].astype(float) @ segment
-                length = np.sqrt((queries[open_].astype(float) ** 2).sum(axis=1))
+            scores = np.zeros((len(self.ids), len(open_)), np.float32)
+            # Queries of length 1 have the same best vectors.
+            weights = queries[open_].T.astype(float)
+            weights = (weights / np.maximum(np.sqrt((weights**2).sum(axis=0)), 1)).astype(np.float32)
+            for left, (segments, rest) in zip(range(len(self.levels))[::-1], self.levels):
+                for dimension, rows, values in segments:
+                    sums = scores.take(rows, axis=0)
+                    sums += values * weights[dimension]
+                    scores[rows] = sums
                 still = []
-                for row, query in enumerate(open_):
-                    possible = self._possible(scores[row], length[row] * rest, k, own[query])
-                    if len(possible) <= few or number == len(self.segments):
+                for column, (query, score) in enumerate(zip(open_, scores.T.astype(float, order="C"))):
+                    possible = self._possible(score, rest + self.rounding, k, own[query])
+                    if len(possible) <= few or not left:
                         found[query] = self._rescored(queries[query], possible, k)
                     else:
-                        still.append(row)
-                open_, scores = open_[still], scores[still]
-                if not len(open_):
+                        still.append(column)
+                if not still:
                     break
+                open_, scores, weights = open_[still], scores.take(still, axis=1), weights.take(still, axis=1)
         return found
 
     def _possible(self, score: np.ndarray, spread: np.ndarray, k: int, own: int) -> np.ndarray:
         """Vectors that can still be among the best ``k``."""
-        # Sums of products above 2**53 are rounded.
-        spread = spread + 1e-12 * np.abs(score) + 0.5
         lowest = score - spread
         mine = slice(*np.searchsorted(self.ids, [own, own + 1]))
         lowest[mine] = -np.inf
