@@ -42,6 +42,30 @@ def test_fact_stream_absorbs_late_rows_and_restarts(spark, scratch_dir):
     assert streaming.daily_fact(wh).count() == 16
 
 
+def test_late_rows_revise_the_history_after_restarts(spark, scratch_dir):
+    def ranks(coin, by_day):
+        return [row(coin, f"2024-01-{day:02} 10:00:00", rank=rank) for day, rank in by_day.items()]
+
+    landings = [
+        ranks("a", {1: 5, 3: 5, 5: 7, 7: 7}) + ranks(None, {1: 1}) + ranks("b", {2: None, 4: 2}),
+        ranks("a", {4: 7, 2: None}) + ranks("c", {1: 1}),  # moves a start, and splits the first version
+        [row("a", "2024-01-02 11:00:00", rank=5), row("b", "2024-01-02 09:00:00", rank=9)],  # joins it again; too early
+        ranks(None, {2: 3}),
+    ]
+    landing = os.path.join(scratch_dir, "landing")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), namespace="s_late_" + os.path.basename(scratch_dir).replace("-", "_"))
+    seen = []
+    # The last landing meets a new checkpoint.
+    for i, (rows, checkpoint) in enumerate(zip(landings, ["ck", "ck", "ck", "new"])):
+        _land(raw_frame(spark, rows), landing, f"p{i}")
+        seen += rows
+        streaming.rank_history_stream(
+            sources.stream_price_snapshots(spark, landing + "/*"), wh, os.path.join(scratch_dir, checkpoint)
+        )
+        want = model.dim_coin_history(model.fct_prices(raw_frame(spark, seen)))
+        assert _sorted(streaming.rank_history(wh).collect()) == _sorted(want.collect())
+
+
 def test_history_and_totals_streams_end_equal_to_batch(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     raw = golden(spark)

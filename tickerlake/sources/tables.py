@@ -57,6 +57,10 @@ class Warehouse:
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return found, found.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def file_exists(self, path: str) -> bool:
+        found, files = self._file(path)
+        return files.exists(found)
+
     def version(self, table: str) -> str | None:
         """The folder of the table's newest finished version, or None if there is none in storage."""
         folder, files = self._file(f"{self.root}/{table}/_versions")

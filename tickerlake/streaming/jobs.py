@@ -6,9 +6,8 @@
   late row updates the fact of its own date.
 * ``total_market_cap_stream``: running raw-grain total per date (stateful
   aggregation in the checkpoint's state store).
-* ``rank_history_stream``: the daily fact plus the type-2 rank history of
-  every coin the batch touched, so late rows can split, merge or move
-  versions.
+* ``rank_history_stream``: the daily fact plus the type-2 rank history, whose
+  state is kept for each coin, so late rows can split, merge or move versions.
 
 Micro-batches are written through ``foreachBatch``. Every write replaces
 what the same batch would produce (a load for each batch id, or the partitions
@@ -19,6 +18,7 @@ replays after a failure are harmless.
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +26,18 @@ from pyspark.sql import functions as F
 from tickerlake.functions.dates import utc_date
 from tickerlake.functions.values import nan_to_null
 from tickerlake.operators.latest import latest_per_key
-from tickerlake.plans.model import dim_coin_history, latest_per_day
+from tickerlake.plans.model import latest_per_day
 from tickerlake.plans.refresh import ingest_responses
-from tickerlake.schemas import FACT_COLUMNS, HISTORY_COLUMNS, RAW_COLUMNS, TIE_BREAK_COLUMNS
+from tickerlake.schemas import FACT_COLUMNS, RAW_COLUMNS, TIE_BREAK_COLUMNS
 from tickerlake.session import saved
 from tickerlake.sources.tables import Warehouse
+from tickerlake.streaming.rank_versions import CHANGE_SCHEMA, RankVersions
 
 DAILY_STATE = "latest_per_day_state"
+RANKS_TABLE = "daily_ranks_stream"
+RANKS_SCHEMA = "coin_id string, day int, market_cap_rank long, reported_at long"
 HISTORY_TABLE = "dim_coin_history_stream"
-HISTORY_BUCKETS = 64
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -129,32 +132,57 @@ def total_market_cap(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(TOTALS_TABLE).select("snapshot_date", "total_market_cap")
 
 
-def _bucket(c: str = "coin_id"):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(HISTORY_BUCKETS)).cast("int")
+def _report_daily_ranks(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Updates the daily state and appends the rank it now has for each coin and date of the batch."""
+    touched = _merge_daily_state(warehouse, batch).withColumnsRenamed({"coin_id": "__coin", "full_date": "__date"})
+    state = warehouse.read(DAILY_STATE)
+    same = F.col("coin_id").eqNullSafe(F.col("__coin")) & F.col("full_date").eqNullSafe(F.col("__date"))
+    ranks = state.join(touched, same, "left_semi").select(
+        "coin_id", F.unix_date("full_date").alias("day"), "market_cap_rank", F.lit(time.time_ns()).alias("reported_at")
+    )
+    warehouse.append(ranks, RANKS_TABLE)
 
 
 def rank_history_stream(snapshots: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True):
-    """Keeps the type-2 rank history current as snapshots stream in.
+    """Keeps the type-2 rank history current as snapshots stream in; returns its two streams.
 
-    Each batch first updates the daily state, then rebuilds the history of
-    every coin bucket the batch touched from that state and overwrites those
-    bucket partitions. Per-coin history is bounded by the number of dates,
-    and only touched buckets are rewritten.
+    The first stream folds snapshots into the daily state, where each map task reduces a busy coin to
+    a row for each date, and reports the ranks of the days it touched. The second holds each coin's ranks in its
+    state store and appends the versions that changed. Both appends may be repeated after a stop: a repeated
+    report says the same. With a new checkpoint, the history is derived anew from the saved reports.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_daily_state(warehouse, batch.select(*RAW_COLUMNS))
-        buckets = touched.select(_bucket().alias("bucket")).distinct()
-        fact = warehouse.read(DAILY_STATE).select(*FACT_COLUMNS).withColumn("bucket", _bucket())
-        fact = fact.join(buckets, "bucket", "left_semi")
-        history = dim_coin_history(fact).withColumn("bucket", _bucket())
-        if not warehouse.exists(HISTORY_TABLE):
-            warehouse.replace(history, HISTORY_TABLE, partition_by=["bucket"])
-        else:
-            warehouse.overwrite_partitions(history, HISTORY_TABLE)
-
-    return _run(snapshots.writeStream.foreachBatch(write), checkpoint, available_now)
+    spark = snapshots.sparkSession
+    if not warehouse.exists(RANKS_TABLE):
+        warehouse.replace(spark.createDataFrame([], RANKS_SCHEMA), RANKS_TABLE)
+    if not (warehouse.exists(HISTORY_TABLE) and warehouse.file_exists(f"{checkpoint}/versions/metadata")):
+        warehouse.replace(spark.createDataFrame([], CHANGE_SCHEMA), HISTORY_TABLE)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        _report_daily_ranks(warehouse, batch.select(*RAW_COLUMNS))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append(batch, HISTORY_TABLE)
+
+    days = _run(snapshots.writeStream.foreachBatch(fold), f"{checkpoint}/days", available_now)
+    ranks = spark.readStream.schema(RANKS_SCHEMA).parquet(warehouse.version(RANKS_TABLE))
+    changes = ranks.groupBy("coin_id").transformWithState(RankVersions(), CHANGE_SCHEMA, "update", "none")
+    usual = spark.conf.get(STATE_STORE)
+    # State of this kind needs the RocksDB store.
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = changes.writeStream.outputMode("update").foreachBatch(add)
+        return days, _run(query, f"{checkpoint}/versions", available_now)
+    finally:
+        spark.conf.set(STATE_STORE, usual)
 
 
 def rank_history(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(HISTORY_TABLE).select(*HISTORY_COLUMNS)
+    """The rank history maintained by ``rank_history_stream``: the last revision of each version."""
+    last = latest_per_key(warehouse.read(HISTORY_TABLE), ["coin_id", "start_day"], ["revision"])
+    return last.where(~F.col("removed")).select(
+        "coin_id",
+        "market_cap_rank",
+        F.date_from_unix_date("start_day").alias("valid_from"),
+        F.date_from_unix_date("end_day").alias("valid_to"),
+        F.col("end_day").isNull().alias("is_current"),
+    )
