@@ -5,7 +5,8 @@ that holds a large share of the table (one date's raw rows, one coin's whole
 price series). ``number_rows`` never gathers a group:
 
 1. range-partition on (group, order) so a big group spreads over many tasks,
-   each holding a contiguous run of the global order;
+   each holding a contiguous run of the global order; adaptive execution joins
+   small neighbouring ranges;
 2. sort within partitions and tag each row with its partition and a
    per-partition increasing id; save them so that both uses below see the same
    rows in the same places;
@@ -33,12 +34,10 @@ def number_rows(
     tie on every sort key receive consecutive numbers in an unspecified order.
     """
     partition_by = list(partition_by)
-    spark = df.sparkSession
     columns = df.columns
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(parts, *sort_cols)
+        df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("__blk", F.spark_partition_id())
         .withColumn("__row", F.monotonically_increasing_id())
