@@ -1,6 +1,8 @@
 """Edge cases of ingestion, the fact, the history, totals and commentary."""
 
 import json
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -155,6 +157,23 @@ def test_generator_is_called_once_per_prompt_with_token_cap(spark):
     assert out[d("2024-01-02")].startswith("400:Name b")
 
 
+def test_the_generator_gets_prompts_in_small_portions(spark, scratch_dir):
+    prompts = spark.range(4000, numPartitions=1).selectExpr("concat('made-up prompt ', id) as prompt")
+    log = os.path.join(scratch_dir, "calls")
+
+    # A stand-in generator for the test: notes each call and takes its time.
+    def stub(system, prompt, max_tokens):
+        with open(log, "a") as f:
+            f.write(".")
+        time.sleep(0.002)
+        return prompt * 100
+
+    first = commentary.generate_commentary(prompts, stub).where("commentary is not null").first()
+    assert first["commentary"] == first["prompt"] * 100
+    # The first answers arrive while most prompts have yet to reach the generator.
+    assert os.path.getsize(log) < 2000
+
+
 def test_prompt_lists_coins_in_rank_order(spark):
     rows = [row("c", "2024-01-01T10:00:00Z", rank=3), row("a", "2024-01-01T10:00:00Z", rank=1), row("n", "2024-01-01T10:00:00Z")]
     prompt = commentary.commentary_prompts(raw_frame(spark, rows)).first()["prompt"]
@@ -163,8 +182,6 @@ def test_prompt_lists_coins_in_rank_order(spark):
 
 
 def test_landed_files_read_as_responses_and_loads(spark, scratch_dir):
-    import os
-
     from tickerlake.sources import files as landed
 
     resp_dir = os.path.join(scratch_dir, "responses")

@@ -7,9 +7,8 @@ no prompt grows with the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,21 +85,22 @@ def generate_commentary(
     """Adds ``commentary``: the generator's first answer to each prompt.
 
     ``generator(system_message, prompt, max_tokens)`` is called once per
-    prompt inside the executors (``mapInPandas``), never on the driver. With
-    no generator no call is made and the commentary is NULL. Task retries
-    call the generator again, so store the result once (``append_commentary``)
-    and read it from there.
+    prompt inside the executors, never on the driver. With no generator no call
+    is made and the commentary is NULL. Task retries call the generator again,
+    so store the result once (``append_commentary``) and read it from there.
+
+    Workers receive only the prompts, about a hundred at a time. Arrow would hand
+    them thousands of these long texts at once, so it stays off here.
     """
     if generator is None:
         return prompts.withColumn("commentary", F.lit(None).cast("string"))
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            answers = [generator(SYSTEM_MESSAGE, p, max_tokens) for p in pdf["prompt"]]
-            yield pdf.assign(commentary=answers)
+    def call(prompt: str | None) -> str | None:
+        return generator(SYSTEM_MESSAGE, prompt, max_tokens)
 
-    schema = T.StructType(list(prompts.schema.fields) + [T.StructField("commentary", T.StringType())])
-    return prompts.mapInPandas(call, schema)
+    # Nondeterministic, so that no plan repeats a call.
+    answer = F.udf(call, T.StringType(), useArrow=False).asNondeterministic()
+    return prompts.withColumn("commentary", answer("prompt"))
 
 
 def commentary_rows(generated: DataFrame, generated_at: Column | None = None) -> DataFrame:
