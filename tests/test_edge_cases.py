@@ -89,6 +89,19 @@ def test_fetch_time_ties_pick_the_same_row_every_run(spark):
     assert again[0]["price_usd"] != again[0]["price_usd"]
 
 
+def test_latest_name_follows_the_tie_rule(spark):
+    early, late = "2024-01-01T10:00:00Z", "2024-01-02T10:00:00Z"
+    rows = [
+        row("t", early, name="Z"), row("t", late, name="A", symbol="x", price=9.0), row("t", late, name="B", symbol="a", price=1.0),
+        row("t", late, name="B", symbol="b"), row("t", late, name="B", symbol="b"), row(None, early, name="Nameless"),
+        ("n", None, None, 1.0, None, None, None, None, None), ("n", None, "n", 1.0, None, None, None, None, None),
+    ]
+    found = {tuple(r) for r in model.dim_coin_latest(raw_frame(spark, rows).repartition(3)).collect()}
+    assert found == {("t", "B", "b"), (None, "Nameless", "sNone"), ("n", None, "n")}
+    whole = {(r["coin_id"], r["coin_name"], r["symbol"]) for r in model.latest_per_coin(raw_frame(spark, rows)).collect()}
+    assert whole == found
+
+
 def test_same_batch_appended_twice_leaves_fact_unchanged(spark):
     rows = [row("a", "2024-01-01T10:00:00Z", rank=1), row("a", "2024-01-02T10:00:00Z", rank=2)]
     once = model.fct_prices(raw_frame(spark, rows)).collect()

@@ -83,6 +83,13 @@ def test_rows_in_order(spark, folder):
     assert dict(tuple(r)[1:] for r in bars.collect()) == {"Alpha": 1750.0, "Beta Two": 1500.0, "Gamma": 350.0, "Epsilon": None}
 
 
+def test_latest_names_read_no_measures(spark, folder):
+    names = jobs.dim_coin_latest(spark, folder)
+    plan = names._jdf.queryExecution().executedPlan().toString()
+    assert "fetched_at" in plan and "price_usd" not in plan and "market_cap" not in plan
+    assert ("b", "Beta Two", "bbb") in [tuple(r) for r in names.collect()]
+
+
 def test_candles(spark, folder):
     found = {(r["coin_id"], r["full_date"]): tuple(r)[2:] for r in jobs.price_candles(spark, folder).collect()}
     assert len(found) == 16 and found["a", DEC30] == (10.0, 12.0, 10.0, 12.0, 2) and found["a", JAN2] == (9.5, 9.5, 8.0, 8.0, 2)
