@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import d, raw_frame, row, ts
 from tickerlake.functions.formatting import whole_dollars
-from tickerlake.plans import commentary, dashboard, ingest, model
+from tickerlake.plans import analytics, commentary, dashboard, ingest, model
 from tickerlake.schemas import MARKET_RESPONSES_SCHEMA, SNAPSHOT_LINES_SCHEMA
 
 
@@ -102,6 +102,21 @@ def test_latest_name_follows_the_tie_rule(spark):
     assert whole == found
 
 
+def test_candles_of_tied_repeated_and_undated_rows(spark):
+    first, last = "2024-01-01T10:00:00Z", "2024-01-01T20:00:00Z"
+    nan = float("nan")
+    rows = [
+        # At both ends the greatest name wins, then the greatest price, whatever the market cap.
+        row("t", first, price=9.0, name="A", cap=9.0), row("t", first, price=3.0, name="B", cap=9.0), row("t", first, price=4.0, name="B", cap=1.0),
+        row("t", last, price=1.0, name="A"), row("t", last, price=0.5, name="B"), row("t", last, price=nan, name="C"), row("t", last, price=None, name="D"),
+        row(None, first), row("gone", first, price=None),
+    ]
+    undated = [("u", name, "u", price, None, None, None, None, None) for name, price in [(None, 8.0), ("A", 5.0), ("A", 6.0), ("A", 6.0)]]
+    raw = raw_frame(spark, [*rows, *rows, *undated]).repartition(3)
+    found = {tuple(r) for r in analytics.price_candles(raw).collect()}
+    assert found == {("t", d("2024-01-01"), 4.0, 9.0, 0.5, 0.5, 2), ("u", None, 6.0, 8.0, 5.0, 6.0, 0)}
+
+
 def test_same_batch_appended_twice_leaves_fact_unchanged(spark):
     rows = [row("a", "2024-01-01T10:00:00Z", rank=1), row("a", "2024-01-02T10:00:00Z", rank=2)]
     once = model.fct_prices(raw_frame(spark, rows)).collect()

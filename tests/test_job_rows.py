@@ -95,6 +95,11 @@ def test_candles(spark, folder):
     assert len(found) == 16 and found["a", DEC30] == (10.0, 12.0, 10.0, 12.0, 2) and found["a", JAN2] == (9.5, 9.5, 8.0, 8.0, 2)
 
 
+def test_candles_shuffle_no_columns_beside_the_price_and_its_tie_rule(spark, folder):
+    plan = jobs.price_candles(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "price_usd" in plan and "market_cap" not in plan and "volume_24h" not in plan
+
+
 def test_dashboard_datasets(spark, folder):
     rows = jobs.dashboard_datasets(spark, folder).groupBy("dataset").count().collect()
     assert dict(map(tuple, rows)) == {

Settle ties per fetch before building price candles

Symptom: price_candles shuffles 215.9 MB for 57.5 MB of snapshots.
Evidence: Its count of distinct fetch times makes Spark shuffle one row per coin and fetch, then once more per coin and date. Each of these rows carried two copies of the whole snapshot, one for the opening and one for the closing price.
Fix: Each fetch is first reduced to one price by the tie rule, with its highest and lowest price. Both ends of the day then need only a fetch time and a price. The market cap, rank, volume and change are no longer read.
Effect: at 1 GB of input CPU 236 -> 197 s, shuffle 2.56 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 954 -> 668 s, shuffle 16.18 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 1.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 238 -> 186 s, shuffle 2.27 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.22 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -195,14 +195,20 @@ def price_candles(raw: DataFrame) -> DataFrame:
     closing price is the fact's. All parts are aggregates that combine map-side.
     """
     priced = raw.where(F.col("coin_id").isNotNull() & nan_to_null("price_usd").isNotNull())
-    # The first row is the last one on a clock that runs backwards.
-    backwards = F.struct((-F.unix_micros("fetched_at")).alias("t"), *TIE_BREAK_COLUMNS)
-    return priced.groupBy("coin_id", utc_date("fetched_at").alias("full_date")).agg(
-        F.max(backwards)["price_usd"].alias("open_price"),
-        F.max("price_usd").alias("high_price"),
-        F.min("price_usd").alias("low_price"),
-        F.max(F.struct("fetched_at", *TIE_BREAK_COLUMNS))["price_usd"].alias("close_price"),
-        F.countDistinct("fetched_at").alias("fetches"),
+    # Ties are settled per fetch, so one short row stands for it. Columns after the price can't change the tie rule's price.
+    tie_rule = TIE_BREAK_COLUMNS[: TIE_BREAK_COLUMNS.index("price_usd") + 1]
+    fetches = priced.groupBy("coin_id", utc_date("fetched_at").alias("full_date"), "fetched_at").agg(
+        F.max(F.struct(*tie_rule))["price_usd"].alias("price"),
+        F.max("price_usd").alias("high"),
+        F.min("price_usd").alias("low"),
+    )
+    timed = F.struct("fetched_at", "price")
+    return fetches.groupBy("coin_id", "full_date").agg(
+        F.min(timed)["price"].alias("open_price"),
+        F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"),
+        F.max(timed)["price"].alias("close_price"),
+        F.count("fetched_at").alias("fetches"),
     )
 
 
