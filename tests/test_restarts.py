@@ -127,6 +127,27 @@ def test_each_delivery_is_loaded_once(spark, scratch_dir):
     assert sorted(map(tuple, new)) == [(1, "repeated"), (5, "loaded"), (20, "repeated"), (21, "loaded")]
 
 
+def test_both_feeds_are_read_once(spark, scratch_dir):
+    read = [spark.sparkContext.accumulator(0) for _ in range(2)]
+
+    def counted(feed, seen):
+        def rows(part):
+            for r in part:
+                seen.add(1)
+                yield r
+
+        return spark.createDataFrame(feed.rdd.mapPartitions(rows), feed.schema, verifySchema=False)
+
+    good = ['{"coin_id": "l"}', "", '{"coin_id": "m"}']
+    # Loads 1 and 2 differ in a blank line only, so both are new.
+    feeds = deliveries_of(spark, {1: good, 2: [*good, "\t"], 3: good, 4: ["broken", " "]}, response(1, "ab"), response(1, "ab"), response(2, None))
+    warehouse = Warehouse(spark, scratch_dir, "read_once")
+    assert deliveries.load_deliveries(warehouse, *map(counted, feeds, read)) == 6
+    assert [seen.value for seen in read] == [3, 12]
+    outcomes = warehouse.read("deliveries").where("source = 'load'").select("delivery_id", "outcome").collect()
+    assert sorted(map(tuple, outcomes)) == [(1, "loaded"), (2, "loaded"), (3, "repeated"), (4, "rejected")]
+
+
 def test_repair_rewrites_only_dates_with_copies(spark, scratch_dir):
     warehouse = Warehouse(spark, scratch_dir, "repair")
     nan = float("nan")

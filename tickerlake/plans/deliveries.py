@@ -94,9 +94,12 @@ def load_deliveries(warehouse: Warehouse, responses: DataFrame, lines: DataFrame
         log = warehouse.read(DELIVERIES_TABLE).where(F.col("loaded_by") != name)
     responses = responses.withColumn("delivery_row", F.monotonically_increasing_id())
     classified = classify_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    checked = check_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass over the lines gives both the digests of whole loads, blank lines included, and the rows.
+    lines = check_lines(lines, keep_blank=True).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = lines.where(~F.col("blank"))
+    # One short row per delivery. Judging reads them twice, to find the first of each and to compare with it.
+    deliveries = _response_deliveries(classified).union(_load_deliveries(lines, checked)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        deliveries = _response_deliveries(classified).union(_load_deliveries(lines, checked))
         judged = saved(_judge(deliveries, log), "deliveries")
         new = judged.where("outcome is not null")
         if new.isEmpty():
@@ -108,5 +111,6 @@ def load_deliveries(warehouse: Warehouse, responses: DataFrame, lines: DataFrame
         rows = rows.union(load_snapshot_lines(lines, checked.join(resent, "load_id", "left_anti")))
         return append_load(warehouse, name, {RAW_TABLE: dated(rows), DELIVERIES_TABLE: new.select(*LOG_COLUMNS, "digest")})
     finally:
+        deliveries.unpersist()
         classified.unpersist()
-        checked.unpersist()
+        lines.unpersist()
