@@ -148,6 +148,28 @@ def test_both_feeds_are_read_once(spark, scratch_dir):
     assert sorted(map(tuple, outcomes)) == [(1, "loaded"), (2, "loaded"), (3, "repeated"), (4, "rejected")]
 
 
+def test_parsed_responses_stay_in_place_if_few_repeat(spark, scratch_dir):
+    plans = []
+
+    class Watched(Warehouse):
+        def append(self, df, table, partition_by=()):
+            if table == refresh.RAW_TABLE:
+                plans.append(df._jdf.queryExecution().sparkPlan().toString())
+            return super().append(df, table, partition_by)
+
+    feeds = deliveries_of(spark, {1: ['{"coin_id": "l"}']}, *[response(n, [f"coin {n}"]) for n in [*range(2000), 0]])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # Less than the list of all deliveries takes, more than the one that repeats.
+    spark.conf.set(threshold, "4k")
+    try:
+        assert deliveries.load_deliveries(Watched(spark, scratch_dir, "few_repeat"), *feeds) == 2001
+    finally:
+        spark.conf.set(threshold, before)
+    joins = [line for line in plans[0].splitlines() if "Join [delivery_row" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+
+
 def test_repair_rewrites_only_dates_with_copies(spark, scratch_dir):
     warehouse = Warehouse(spark, scratch_dir, "repair")
     nan = float("nan")

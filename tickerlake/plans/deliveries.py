@@ -104,7 +104,9 @@ def load_deliveries(warehouse: Warehouse, responses: DataFrame, lines: DataFrame
         new = judged.where("outcome is not null")
         if new.isEmpty():
             return 0
+        # Saved, so the planner knows how few these usually are before it chooses how to join the parsed feeds with them.
         skipped = judged.where("valid and (outcome is null or outcome != 'loaded')")
+        skipped = saved(skipped.select("source", "delivery_id", "delivery_row"), "skipped-deliveries")
         repeated = skipped.where("source = 'response'").select("delivery_row")
         rows = response_rows(responses, classified.join(repeated, "delivery_row", "left_anti")).select(*RAW_COLUMNS)
         resent = skipped.where("source = 'load'").select(F.col("delivery_id").alias("load_id"))
